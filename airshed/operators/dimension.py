@@ -61,3 +61,21 @@ def batch_sizes(stations: DataFrame) -> DataFrame:
         .groupBy("batch_id")
         .agg(F.count(F.lit(1)).cast("long").alias("expected"))
     )
+
+
+#: DuckDB CTE ``valid_dimension``: stations rows whose name is non-null and held once.
+VALID_DIMENSION_CTE = """valid_dimension AS (
+    SELECT * FROM stations
+    WHERE station IN (SELECT station FROM stations WHERE station IS NOT NULL GROUP BY station HAVING count(*) = 1)
+)"""
+
+STATION_DIMENSION_SQL = f"WITH {VALID_DIMENSION_CTE}\nSELECT * FROM valid_dimension"
+
+STATION_KEY_VIOLATIONS_SQL = """WITH named AS (
+    SELECT station, count(*) AS n FROM stations WHERE station IS NOT NULL GROUP BY station HAVING count(*) > 1
+)
+SELECT s.station_id, s.station, 'repeated_name' AS reason, n.n
+FROM stations s JOIN named n ON s.station = n.station
+UNION ALL
+SELECT station_id, station, 'null_name' AS reason, (SELECT count(*) FROM stations WHERE station IS NULL) AS n
+FROM stations WHERE station IS NULL"""

@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
+from airshed.functions import sqltext as sq
 from airshed.functions.exact import MEASURE, as_exact, exact_mean_rounded, round_quotient
 from airshed.functions.ordering import extreme_with_tiebreak
 from airshed.functions.stats import pair_count, pearson
+from airshed.operators.rollup import DAILY_ROLLUP_CTE
 from airshed.presets import EPISODE_MAX_GAP_DAYS, EPISODE_MIN_SHARE, EPISODE_MIN_STATIONS
 
 DAILY_MEASURE_COLUMNS = ["pm2_5", "pm10", "no2", "o3_max", "dust", "temp_c", "wind_max_kmh", "rain_mm"]
@@ -206,3 +208,104 @@ def worst_days_per_station(daily: DataFrame, k: int = 3, measure: str = "pm10")
         .where(F.col("day_rank") <= k)
         .select("station", "day_rank", "day", measure)
     )
+
+
+def _contrast_sql(col: str) -> tuple[str, str, str]:
+    wd, we = f"NOT weekend", "weekend"
+    sw, se = f"sum({sq.micros(col)}) FILTER (WHERE {wd})", f"sum({sq.micros(col)}) FILTER (WHERE {we})"
+    nw, ne = f"count({col}) FILTER (WHERE {wd})", f"count({col}) FILTER (WHERE {we})"
+    ratio = f"(CASE WHEN {nw} > 0 AND {ne} > 0 THEN {sq.round_quotient(f'{sw} * {ne}', f'{se} * {nw}', 2)} END)"
+    return sq.mean_rounded(col, 1, wd), sq.mean_rounded(col, 1, we), ratio
+
+
+_W = _contrast_sql("no2")
+
+#: DuckDB CTEs ending in ``weekday_weekend_contrast``.
+CONTRAST_CTE = f"""{DAILY_ROLLUP_CTE}, weekday_weekend_contrast AS (
+    SELECT station, {_W[0]} AS no2_weekday, {_W[1]} AS no2_weekend, {_W[2]} AS ratio
+    FROM daily_rollup GROUP BY station
+)"""
+
+WEEKDAY_WEEKEND_CONTRAST_SQL = f"WITH {CONTRAST_CTE}\nSELECT * FROM weekday_weekend_contrast"
+
+WEEKDAY_WEEKEND_ALL_MEASURES_SQL = f"WITH {DAILY_ROLLUP_CTE}\n" + "\nUNION ALL\n".join(
+    f"SELECT station, '{m}' AS measure, {w[0]} AS weekday, {w[1]} AS weekend, {w[2]} AS ratio FROM daily_rollup GROUP BY station"
+    for m, w in ((m, _contrast_sql(m)) for m in DAILY_MEASURE_COLUMNS)
+)
+
+_E20 = "(CAST(10000000000 AS HUGEINT) * CAST(10000000000 AS HUGEINT))"
+_SHARE = f"(CASE WHEN pm10 IS NOT NULL AND pm10 <> 0 AND dust IS NOT NULL THEN ({sq.micros('dust')} * {_E20}) // {sq.micros('pm10')} END)"
+
+#: DuckDB CTEs ending in ``network_days`` (every day) and ``episode_days`` (kept days).
+EPISODE_DAYS_CTE = f"""{DAILY_ROLLUP_CTE}, network_days AS (
+    SELECT day, count(*) AS stations,
+        count(*) FILTER (WHERE pm10_over_who) AS stations_over_who,
+        max(pm10) AS max_pm10,
+        first(station ORDER BY pm10 DESC, station ASC) FILTER (WHERE pm10 IS NOT NULL) AS worst_station,
+        sum({_SHARE}) AS share_sum, count({_SHARE}) AS share_n,
+        {sq.mean_rounded('pm10')} AS mean_pm10
+    FROM daily_rollup GROUP BY day
+), episode_days AS (
+    SELECT day, stations_over_who, max_pm10, worst_station,
+        {sq.round_quotient('100 * share_sum', f'share_n * {_E20}', 0)} AS dust_share_pct
+    FROM network_days
+    WHERE stations_over_who >= {EPISODE_MIN_STATIONS} AND share_n > 0
+      AND share_sum * 10 > {int(EPISODE_MIN_SHARE * 10)} * {_E20} * share_n
+)"""
+
+EPISODE_DAYS_SQL = f"WITH {EPISODE_DAYS_CTE}\nSELECT * FROM episode_days"
+
+DAILY_NETWORK_STATS_SQL = f"""WITH {EPISODE_DAYS_CTE}
+SELECT day, stations, stations_over_who, max_pm10, mean_pm10,
+    {sq.round_quotient('100 * share_sum', f'share_n * {_E20}', 0)} AS dust_share_pct
+FROM network_days"""
+
+_RANGE_CTE = f"""{EPISODE_DAYS_CTE}, episode_marks AS (
+    SELECT *, CASE WHEN lag(day) OVER (ORDER BY day) IS NULL OR day - lag(day) OVER (ORDER BY day) > {EPISODE_MAX_GAP_DAYS}
+        THEN 1 ELSE 0 END AS opens
+    FROM episode_days
+), episode_groups AS (
+    SELECT *, sum(opens) OVER (ORDER BY day ROWS UNBOUNDED PRECEDING) AS grp FROM episode_marks
+)"""
+
+EPISODE_RANGES_SQL = f"""WITH {_RANGE_CTE}
+SELECT min(day) AS start_day, max(day) AS end_day FROM episode_groups GROUP BY grp"""
+
+EPISODE_RANGES_WITH_PEAKS_SQL = f"""WITH {_RANGE_CTE}
+SELECT min(day) AS start_day, max(day) AS end_day, count(*) AS episode_days, max(max_pm10) AS peak_pm10,
+    first(day ORDER BY max_pm10 DESC, day ASC) FILTER (WHERE max_pm10 IS NOT NULL) AS peak_day,
+    first(worst_station ORDER BY max_pm10 DESC, day ASC) FILTER (WHERE max_pm10 IS NOT NULL) AS peak_station
+FROM episode_groups GROUP BY grp"""
+
+EXCEEDANCE_RUNS_BY_STATION_SQL = f"""WITH {DAILY_ROLLUP_CTE}, flagged AS (
+    SELECT station, day, CASE WHEN lag(day) OVER (PARTITION BY station ORDER BY day) IS NULL
+        OR day - lag(day) OVER (PARTITION BY station ORDER BY day) > {EPISODE_MAX_GAP_DAYS} THEN 1 ELSE 0 END AS opens
+    FROM daily_rollup WHERE pm10_over_who
+), grouped AS (
+    SELECT *, sum(opens) OVER (PARTITION BY station ORDER BY day ROWS UNBOUNDED PRECEDING) AS grp FROM flagged
+)
+SELECT station, min(day) AS start_day, max(day) AS end_day, count(*) AS exceed_days FROM grouped GROUP BY station, grp"""
+
+EPISODE_WEATHER_SQL = f"""WITH {EPISODE_DAYS_CTE}, weather AS (
+    SELECT day, {sq.mean_rounded('temp_c')} AS temp_c, {sq.mean_rounded('wind_max_kmh')} AS wind_max_kmh,
+        {sq.mean_rounded('rain_mm')} AS rain_mm
+    FROM daily_rollup GROUP BY day
+)
+SELECT e.day, e.stations_over_who, e.dust_share_pct, w.temp_c, w.wind_max_kmh, w.rain_mm
+FROM episode_days e LEFT JOIN weather w ON e.day = w.day"""
+
+_CORR = """count(*) FILTER (WHERE dust IS NOT NULL AND pm10 IS NOT NULL) AS n_pairs,
+    CASE WHEN count(*) FILTER (WHERE dust IS NOT NULL AND pm10 IS NOT NULL) >= 2
+          AND var_samp(dust) FILTER (WHERE pm10 IS NOT NULL) > 0
+          AND var_samp(pm10) FILTER (WHERE dust IS NOT NULL) > 0
+         THEN corr(dust, pm10) END AS corr"""
+
+MEASURE_CORRELATION_SQL = f"WITH {DAILY_ROLLUP_CTE}\nSELECT {_CORR} FROM daily_rollup"
+
+MEASURE_CORRELATION_BY_STATION_SQL = f"WITH {DAILY_ROLLUP_CTE}\nSELECT station, {_CORR} FROM daily_rollup GROUP BY station"
+
+WORST_THREE_DAYS_PER_STATION_SQL = f"""WITH {DAILY_ROLLUP_CTE}, ranked AS (
+    SELECT station, row_number() OVER (PARTITION BY station ORDER BY pm10 DESC, day ASC) AS day_rank, day, pm10
+    FROM daily_rollup WHERE pm10 IS NOT NULL
+)
+SELECT * FROM ranked WHERE day_rank <= 3"""

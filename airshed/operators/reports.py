@@ -11,6 +11,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airshed.functions.ordering import number_rows
+from airshed.operators.insights import CONTRAST_CTE
+from airshed.operators.rollup import DAILY_ROLLUP_CTE
+from airshed.operators.summary import ENTITY_SUMMARY_CTE
 from airshed.presets import DEFAULT_FOCUS_STATION
 
 
@@ -118,3 +121,37 @@ def headline_summary(
         worst.alias("worst_station"),
         focus.alias("focus_no2"),
     )
+
+
+ENTITY_TIMELINE_SQL = f"""WITH {DAILY_ROLLUP_CTE}
+SELECT row_number() OVER (ORDER BY station, day) AS row_no, station, day, pm10 FROM daily_rollup"""
+
+EXCEEDANCE_RANKING_SQL = f"""WITH {ENTITY_SUMMARY_CTE}
+SELECT row_number() OVER (ORDER BY pct_days_pm10_over_who ASC NULLS LAST, station) AS row_no, station,
+    pct_days_pm10_over_who, days_pm10_over_who, days_pm2_5_over_who, days
+FROM entity_summary"""
+
+CONTRAST_RANKING_SQL = f"""WITH {CONTRAST_CTE}
+SELECT row_number() OVER (ORDER BY no2_weekday ASC NULLS LAST, station) AS row_no, station, no2_weekday, no2_weekend
+FROM weekday_weekend_contrast"""
+
+SERIES_BY_ENTITY_MEAN_SQL = f"""WITH {ENTITY_SUMMARY_CTE}
+SELECT row_number() OVER (ORDER BY s.pm10_avg ASC NULLS LAST, d.station, d.day) AS row_no, d.station, d.day, d.pm10,
+    s.pm10_avg
+FROM daily_rollup d JOIN entity_summary s ON d.station = s.station"""
+
+GEO_SUMMARY_SQL = f"""WITH {ENTITY_SUMMARY_CTE}
+SELECT v.station, v.lat, v.lon, v.note, s.pm10_avg FROM valid_dimension v JOIN entity_summary s ON v.station = s.station"""
+
+DENSE_GRID_SQL = f"""WITH {DAILY_ROLLUP_CTE}
+SELECT s.station, t.day, d.pm10
+FROM (SELECT DISTINCT station FROM daily_rollup) s CROSS JOIN (SELECT DISTINCT day FROM daily_rollup) t
+LEFT JOIN daily_rollup d ON d.station = s.station AND d.day = t.day"""
+
+WORST_ENTITY_SQL = f"""WITH {ENTITY_SUMMARY_CTE}
+SELECT row_number() OVER (ORDER BY pct_days_pm10_over_who DESC NULLS LAST, station) AS rank_no, station,
+    pct_days_pm10_over_who, worst_day, worst_day_pm10
+FROM entity_summary ORDER BY rank_no LIMIT 1"""
+
+STATION_NO2_LOOKUP_SQL = f"""WITH {CONTRAST_CTE}
+SELECT station, no2_weekday, no2_weekend FROM weekday_weekend_contrast WHERE station = '{DEFAULT_FOCUS_STATION}'"""

@@ -10,8 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airshed.functions import sqltext as sq
 from airshed.functions.calendar import is_weekend
 from airshed.functions.exact import as_exact, exact_mean_above, exact_mean_rounded, round_exact, round_quotient
+from airshed.operators.staging import HOURLY_STAGING_CTE
 from airshed.presets import DEFAULT_NETWORK, Network
 
 DAILY_COLUMNS = [
@@ -44,3 +46,28 @@ def daily_rollup(staged: DataFrame, network: Network = DEFAULT_NETWORK, count_co
         .withColumn("weekend", is_weekend("day"))
         .select("station", "day", "hours", *measures, *flags, "weekend")
     )
+
+
+def _daily_sql_measure(out: str, src: str, stat: str) -> str:
+    if stat == "mean":
+        return f"{sq.mean_rounded(src)} AS {out}"
+    if stat == "max":
+        return f"{sq.round_value(f'max({src})')} AS {out}"
+    return f"{sq.round_quotient(f'sum({sq.micros(src)})', str(sq.MICRO), 1)} AS {out}"
+
+
+_DAILY_SELECT = ",\n        ".join(
+    ["count(pm2_5) AS hours"]
+    + [_daily_sql_measure(o, s, t) for o, s, t in DEFAULT_NETWORK.daily_measures]
+    + [f"{sq.mean_above(src, limit)} AS {flag}" for flag, src, limit in DEFAULT_NETWORK.daily_limits]
+    + ["dayofweek(day) IN (0, 6) AS weekend"]
+)
+
+#: DuckDB CTEs ending in ``daily_rollup`` (DuckDB numbers Sunday 0 and Saturday 6).
+DAILY_ROLLUP_CTE = f"""{HOURLY_STAGING_CTE}, daily_rollup AS (
+    SELECT station, day,
+        {_DAILY_SELECT}
+    FROM hourly_staging GROUP BY station, day
+)"""
+
+DAILY_ROLLUP_SQL = f"WITH {DAILY_ROLLUP_CTE}\nSELECT * FROM daily_rollup"

@@ -62,3 +62,27 @@ def hourly_staging(air: DataFrame, weather: DataFrame, network: Network = DEFAUL
     cutoff = hours.agg(F.max("day")).scalar()
     columns = ["station", "ts", "day", *network.air_columns.values(), *network.weather_columns.values()]
     return hours.where(F.col("day") < cutoff).select(*columns)
+
+
+def _pivot_sql(table: str, columns: dict[str, str]) -> str:
+    measures = ",\n        ".join(f"max(value) FILTER (WHERE variable = '{raw}') AS {name}" for raw, name in columns.items())
+    return f"""SELECT station, TRY_CAST(ts AS TIMESTAMP) AS ts,
+        {measures}
+    FROM {table} GROUP BY 1, 2"""
+
+
+_AIR = ", ".join(f"a.{c}" for c in DEFAULT_NETWORK.air_columns.values())
+_WEATHER = ", ".join(f"w.{c}" for c in DEFAULT_NETWORK.weather_columns.values())
+
+#: DuckDB CTEs ending in ``hourly_staging``: the staged table stated in plain SQL.
+HOURLY_STAGING_CTE = f"""air_hours AS (
+    {_pivot_sql("air_readings", DEFAULT_NETWORK.air_columns)}
+), weather_hours AS (
+    {_pivot_sql("weather_readings", DEFAULT_NETWORK.weather_columns)}
+), hourly_staging AS (
+    SELECT a.station, a.ts, CAST(a.ts AS DATE) AS day, {_AIR}, {_WEATHER}
+    FROM air_hours a LEFT JOIN weather_hours w ON a.station = w.station AND a.ts = w.ts
+    WHERE CAST(a.ts AS DATE) < (SELECT max(CAST(TRY_CAST(ts AS TIMESTAMP) AS DATE)) FROM air_readings)
+)"""
+
+HOURLY_STAGING_SQL = f"WITH {HOURLY_STAGING_CTE}\nSELECT * FROM hourly_staging"

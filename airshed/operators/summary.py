@@ -5,9 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airshed.functions import sqltext as sq
 from airshed.functions.calendar import month_start
 from airshed.functions.exact import exact_mean_key, exact_mean_rounded, exact_sum, round_quotient
 from airshed.functions.ordering import extreme_with_tiebreak, rank_desc
+from airshed.operators.dimension import VALID_DIMENSION_CTE
+from airshed.operators.rollup import DAILY_ROLLUP_CTE
+from airshed.operators.staging import HOURLY_STAGING_CTE
 
 SUMMARY_COLUMNS = [
     "station", "note", "days", "pm2_5_avg", "pm10_avg", "no2_avg", "days_pm2_5_over_who",
@@ -125,3 +129,52 @@ def completeness_by_station(staged: DataFrame, column: str = "pm2_5", min_share:
         # Compared in decimals, so exactly min_share passes.
         (have.cast("decimal(20,0)") >= F.lit(min_share).cast("decimal(10,6)") * F.col("hours")).alias("passes"),
     )
+
+
+#: DuckDB CTEs ending in ``entity_summary``.
+ENTITY_SUMMARY_CTE = f"""{DAILY_ROLLUP_CTE}, {VALID_DIMENSION_CTE}, summary_base AS (
+    SELECT d.station, v.note, count(*) AS days,
+        {sq.mean_rounded('d.pm2_5')} AS pm2_5_avg,
+        {sq.mean_rounded('d.pm10')} AS pm10_avg,
+        {sq.mean_rounded('d.no2')} AS no2_avg,
+        sum(CAST(d.pm2_5_over_who AS BIGINT)) AS days_pm2_5_over_who,
+        sum(CAST(d.pm10_over_who AS BIGINT)) AS days_pm10_over_who,
+        first(d.day ORDER BY d.pm10 DESC, d.day ASC) FILTER (WHERE d.pm10 IS NOT NULL) AS worst_day,
+        max(d.pm10) AS worst_day_pm10,
+        CAST(sum({sq.micros('d.pm2_5')}) AS DOUBLE) / count(d.pm2_5) AS mean_pm2_5
+    FROM daily_rollup d JOIN valid_dimension v ON d.station = v.station
+    GROUP BY d.station, v.note
+), entity_summary AS (
+    SELECT station, note, days, pm2_5_avg, pm10_avg, no2_avg, days_pm2_5_over_who, days_pm10_over_who,
+        {sq.round_quotient('100 * days_pm10_over_who', 'days', 1)} AS pct_days_pm10_over_who,
+        worst_day, worst_day_pm10,
+        rank() OVER (ORDER BY mean_pm2_5 DESC NULLS LAST) AS pm2_5_rank
+    FROM summary_base
+)"""
+
+ENTITY_SUMMARY_SQL = f"WITH {ENTITY_SUMMARY_CTE}\nSELECT * FROM entity_summary"
+
+ENRICH_DAILY_SQL = f"""WITH {DAILY_ROLLUP_CTE}, {VALID_DIMENSION_CTE}
+SELECT d.station, d.day, v.note, d.hours, d.pm2_5, d.pm10, d.no2, d.o3_max, d.dust, d.temp_c, d.wind_max_kmh,
+    d.rain_mm, d.pm2_5_over_who, d.pm10_over_who, d.weekend
+FROM daily_rollup d JOIN valid_dimension v ON d.station = v.station"""
+
+COVERAGE_BY_STATION_SQL = f"""WITH {DAILY_ROLLUP_CTE}
+SELECT station, min(day) AS first_day, max(day) AS last_day, count(*) AS days,
+    (max(day) - min(day) + 1 - count(*)) AS missing_days
+FROM daily_rollup GROUP BY station"""
+
+STATION_MONTHLY_SUMMARY_SQL = f"""WITH {DAILY_ROLLUP_CTE}, monthly AS (
+    SELECT station, CAST(date_trunc('month', day) AS DATE) AS month, count(*) AS days,
+        {sq.mean_rounded('pm2_5')} AS pm2_5_avg,
+        {sq.mean_rounded('pm10')} AS pm10_avg,
+        {sq.mean_rounded('no2')} AS no2_avg,
+        sum(CAST(pm10_over_who AS BIGINT)) AS days_pm10_over_who
+    FROM daily_rollup GROUP BY 1, 2
+)
+SELECT *, {sq.round_quotient('100 * days_pm10_over_who', 'days', 1)} AS pct_days_pm10_over_who FROM monthly"""
+
+COMPLETENESS_BY_STATION_SQL = f"""WITH {HOURLY_STAGING_CTE}
+SELECT station, count(*) AS hours, count(pm2_5) AS pm2_5_hours,
+    count(pm2_5) / count(*) AS share, 10 * count(pm2_5) >= 9 * count(*) AS passes
+FROM hourly_staging GROUP BY station"""

@@ -38,3 +38,6 @@ def archive_stats(archived: DataFrame) -> DataFrame:
         F.count(F.lit(1)).cast("long").alias("documents"),
         F.sum(F.char_length("body")).cast("long").alias("characters"),
     )
+
+
+RAW_ARCHIVE_SQL = "SELECT source, count(*) AS documents, sum(length(body)) AS characters FROM payloads GROUP BY source"
