@@ -97,6 +97,21 @@ def daily_network_stats(daily: DataFrame) -> DataFrame:
     )
 
 
+def _episode_test(min_stations: int, min_share: float):
+    share_above = F.col("_share_sum") > F.lit(min_share).cast(MEASURE) * F.col("_share_n")
+    return (F.col("stations_over_who") >= min_stations) & (F.col("_share_n") > 0) & share_above
+
+
+def _episode_columns():
+    return [
+        "day",
+        "stations_over_who",
+        F.col("_worst.v").alias("max_pm10"),
+        F.col("_worst.a").alias("worst_station"),
+        round_quotient(F.col("_share_sum") * F.lit(100), F.col("_share_n"), 0).alias("dust_share_pct"),
+    ]
+
+
 def episode_days(
     daily: DataFrame,
     min_stations: int = EPISODE_MIN_STATIONS,
@@ -105,14 +120,17 @@ def episode_days(
     """Days when at least ``min_stations`` stations exceed the PM10 limit and dust makes up
     more than ``min_share`` of PM10 on average over the stations with both figures."""
     agg = daily.groupBy("day").agg(*_network_day_aggregates())
-    share_above = F.col("_share_sum") > F.lit(min_share).cast(MEASURE) * F.col("_share_n")
-    return agg.where((F.col("stations_over_who") >= min_stations) & (F.col("_share_n") > 0) & share_above).select(
-        "day",
-        "stations_over_who",
-        F.col("_worst.v").alias("max_pm10"),
-        F.col("_worst.a").alias("worst_station"),
-        round_quotient(F.col("_share_sum") * F.lit(100), F.col("_share_n"), 0).alias("dust_share_pct"),
-    )
+    return agg.where(_episode_test(min_stations, min_share)).select(*_episode_columns())
+
+
+def episode_day_status(
+    daily: DataFrame,
+    min_stations: int = EPISODE_MIN_STATIONS,
+    min_share: float = EPISODE_MIN_SHARE,
+) -> DataFrame:
+    """Every day of ``daily`` with ``is_episode`` and the episode columns, for incremental upkeep."""
+    agg = daily.groupBy("day").agg(*_network_day_aggregates())
+    return agg.select(*_episode_columns(), F.coalesce(_episode_test(min_stations, min_share), F.lit(False)).alias("is_episode"))
 
 
 def label_day_ranges(
