@@ -6,9 +6,10 @@ instead of two pivots and a join; repeated deliveries of the same reading collap
 the partial aggregate before anything crosses the network.  Grouping on (station, hour)
 also spreads a hot station (one that is re-polled all day) over all of its hours.
 
-The latest-day cut-off is the newest date over all air rows.  Every air row contributes
-to exactly one (station, hour) group, so the cut-off is read from the aggregated groups,
-a far smaller input than the raw scan.
+The latest-day cut-off is the newest date over all air rows: a scalar subquery over the
+``ts`` column alone (a one-column scan with a partial max, no shuffle).  Because ``day``
+derives from the grouping key, Catalyst pushes ``day < cut-off`` below the aggregate, so
+rows of the dropped day never reach the shuffle.
 """
 
 from __future__ import annotations
@@ -59,7 +60,7 @@ def hourly_staging(air: DataFrame, weather: DataFrame, network: Network = DEFAUL
     null weather columns.
     """
     hours = pivot_hours(air, weather, network).where(F.col("in_air"))
-    cutoff = hours.agg(F.max("day")).scalar()
+    cutoff = air.agg(F.max(day_of(parse_hour("ts")))).scalar()
     columns = ["station", "ts", "day", *network.air_columns.values(), *network.weather_columns.values()]
     return hours.where(F.col("day") < cutoff).select(*columns)
 
