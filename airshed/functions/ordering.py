@@ -5,6 +5,11 @@ row into a single partition.  That is fine for a handful of rows and fatal for a
 that grows with the station network.  :func:`number_rows` instead range-partitions the
 rows, sorts each range, counts the ranges, and adds each range's offset: one range
 shuffle plus a tiny aggregate of one row per range.
+
+The sorted ranges are checkpointed (to the shared checkpoint folder) before they are
+counted, so the counts and the positions come from the same stored partitions even if
+a stage is recomputed after an executor loss; a range shuffle run twice could sample
+different bounds.
 """
 
 from __future__ import annotations
@@ -12,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from airshed.sources.storage import checkpoint_root
+
 _PART = "_range_part"
 _LOCAL = "_range_local"
 _OFFSET = "_range_offset"
@@ -31,12 +38,14 @@ def number_rows(df: DataFrame, order: list[Column], name: str = "row_no", parts:
     order, so position = rows in earlier ranges + position inside the range.
     """
     n = _range_parts(df, parts)
+    checkpoint_root(df.sparkSession)
     ranged = (
         df.repartitionByRange(n, *order)
         .sortWithinPartitions(*order)
         .withColumn(_PART, F.spark_partition_id())
         # monotonically_increasing_id is (partition << 33) + index inside the partition.
         .withColumn(_LOCAL, F.monotonically_increasing_id() - F.shiftleft(F.col(_PART).cast("long"), 33))
+        .checkpoint(eager=True)
     )
     sizes = ranged.groupBy(_PART).agg(F.count(F.lit(1)).alias("_n"))
     # One row per range: the offsets table is bounded by the partition count.
