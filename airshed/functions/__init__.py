@@ -2,7 +2,7 @@
 
 from airshed.functions.calendar import day_of, hours_between, is_weekend, month_start, parse_hour
 from airshed.functions.exact import (
-    as_exact,
+    as_micros,
     exact_mean_above,
     exact_mean_key,
     exact_mean_rounded,
@@ -14,7 +14,7 @@ from airshed.functions.ordering import extreme_with_tiebreak, number_rows, rank_
 from airshed.functions.stats import pearson
 
 __all__ = [
-    "as_exact",
+    "as_micros",
     "day_of",
     "exact_mean_above",
     "exact_mean_key",

@@ -2,10 +2,12 @@
 
 Floating-point sums depend on the order in which rows arrive, and on a cluster that
 order changes from run to run.  A daily mean of 15.05 can then round to 15.0 on one
-run and 15.1 on the next.  Every published mean and ratio is therefore computed from
-decimals: each measurement is carried as ``decimal(18, 6)`` (the decimal form of the
-stored double, to six places), sums are exact, and the final quotient is rounded half
-away from zero with integer arithmetic.  Only the published figure becomes a double.
+run and 15.1 on the next.  Every published mean and ratio is therefore computed
+exactly: each measurement is carried as a whole number of millionths (a ``long``; the
+readings hold at most a few decimals, so this is the stored value exactly), sums are
+integer sums that hash aggregation keeps in fixed-width buffers, and only the final
+quotient of each group is rounded, half away from zero, with exact decimal integer
+arithmetic.  Only the published figure becomes a double.
 """
 
 from __future__ import annotations
@@ -14,36 +16,36 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-#: Carrier type for one measurement: six decimal places, magnitudes below 10**12.
-MEASURE = DecimalType(18, 6)
+#: Measurements are carried in millionths.
+MICRO = 1_000_000
+#: Carrier of exact ratios of two measurements.
+RATIO = DecimalType(38, 20)
 #: Integer-valued decimal used for exact floor division.
 WHOLE = DecimalType(38, 0)
 
 
-def as_exact(c: Column | str) -> Column:
-    """The decimal carrier of a double measurement (null stays null)."""
-    col = F.col(c) if isinstance(c, str) else c
-    return col.cast(MEASURE)
+def _col(c: Column | str) -> Column:
+    return F.col(c) if isinstance(c, str) else c
 
 
-def exact_sum(c: Column | str) -> Column:
-    """Order-independent sum of a double column; null when every value is null."""
-    return F.sum(as_exact(c))
+def as_micros(c: Column | str) -> Column:
+    """A double measurement as a whole number of millionths (null stays null)."""
+    return F.rint(_col(c) * F.lit(float(MICRO))).cast("long")
 
 
-def _unscaled(c: Column) -> Column:
-    # Any decimal in this module has at most six places, so this is an exact integer.
-    return (c * F.lit(10**6)).cast(WHOLE)
+def exact_sum(c: Column | str) -> Column:
+    """Aggregate: order-independent sum of a measurement, in millionths; null if no values."""
+    return F.sum(as_micros(c))
 
 
 def round_quotient(num: Column, den: Column, digits: int) -> Column:
     """``num / den`` rounded half away from zero to ``digits`` places, as a double.
 
-    ``num`` and ``den`` must be exact (decimal or integral) columns.  The result is
-    null when either side is null or ``den`` is zero, and never ``-0.0``.
+    ``num`` and ``den`` are exact integer (or decimal) columns.  The result is null when
+    either side is null or ``den`` is zero, and never ``-0.0``.
     """
-    a = _unscaled(num.cast(DecimalType(38, 6)) * F.lit(10**digits))
-    b = _unscaled(den.cast(DecimalType(38, 6)))
+    a = (num.cast(DecimalType(38, 6)) * F.lit(10**digits)).cast(WHOLE)
+    b = den.cast(WHOLE)
     top = F.abs(a) * F.lit(2) + F.abs(b)
     bottom = F.abs(b) * F.lit(2)
     # floor(top / bottom) for positive integers, exactly: the division has no remainder.
@@ -53,22 +55,33 @@ def round_quotient(num: Column, den: Column, digits: int) -> Column:
 
 
 def round_exact(value: Column | str, digits: int) -> Column:
-    """A double rounded half away from zero on its decimal form (``rnd`` below)."""
-    return round_quotient(as_exact(value), F.lit(1), digits)
+    """A measurement rounded half away from zero."""
+    return round_quotient(as_micros(value), F.lit(MICRO), digits)
 
 
 def exact_mean_rounded(c: Column | str, digits: int = 1) -> Column:
     """Aggregate: mean of the non-null values, rounded half away from zero; null if none."""
-    return round_quotient(exact_sum(c), F.count(c if isinstance(c, Column) else F.col(c)), digits)
+    col = _col(c)
+    return round_quotient(exact_sum(col), F.count(col) * F.lit(MICRO), digits)
 
 
 def exact_mean_above(c: Column | str, limit: float) -> Column:
     """Aggregate: whether the unrounded mean is strictly above ``limit``; null if no values."""
-    col = F.col(c) if isinstance(c, str) else c
+    col = _col(c)
     n = F.count(col)
-    return F.when(n > 0, exact_sum(col) > F.lit(limit).cast(MEASURE) * n)
+    return F.when(n > 0, exact_sum(col) > F.lit(round(limit * MICRO)) * n)
+
+
+def exact_mean_key(total_micros: Column, count: Column) -> Column:
+    """A sortable mean from an exact sum in millionths and a count.
+
+    Both are whole numbers below 2**53, and IEEE division is correctly rounded, so
+    equal means give equal keys and different means (of realistic counts) differ.
+    """
+    return total_micros.cast("double") / count.cast("double")
 
 
-def exact_mean_key(total: Column, count: Column) -> Column:
-    """A sortable exact mean from an exact sum and a count (ties compare equal)."""
-    return total.cast(DecimalType(28, 6)) / count.cast(DecimalType(12, 0))
+def exact_ratio(num: Column | str, den: Column | str) -> Column:
+    """``num / den`` of two measurements as an exact-enough decimal (20 places); null if ``den`` is 0."""
+    d = as_micros(den)
+    return F.when(d != 0, as_micros(num).cast(RATIO) / d.cast(DecimalType(20, 0)))

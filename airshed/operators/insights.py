@@ -4,29 +4,27 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
 
 from airshed.functions import sqltext as sq
-from airshed.functions.exact import MEASURE, as_exact, exact_mean_rounded, round_quotient
+from airshed.functions.exact import MICRO, as_micros, exact_mean_rounded, exact_ratio, exact_sum, round_quotient
 from airshed.functions.ordering import extreme_with_tiebreak
 from airshed.functions.stats import pair_count, pearson
 from airshed.operators.rollup import DAILY_ROLLUP_CTE
 from airshed.presets import EPISODE_MAX_GAP_DAYS, EPISODE_MIN_SHARE, EPISODE_MIN_STATIONS
 
 DAILY_MEASURE_COLUMNS = ["pm2_5", "pm10", "no2", "o3_max", "dust", "temp_c", "wind_max_kmh", "rain_mm"]
-_RATIO = DecimalType(38, 20)
 
 
 def _side_sums(measure: str, weekend: bool):
     side = F.col("weekend") if weekend else ~F.col("weekend")
-    kept = F.when(side, as_exact(measure))
+    kept = F.when(side, as_micros(measure))
     return F.sum(kept), F.count(kept)
 
 
 def _contrast_columns(sw, nw, se, ne, digits: int = 1):
     """weekday, weekend, ratio from exact sums and counts of each side."""
-    weekday = round_quotient(sw, nw, digits)
-    weekend = round_quotient(se, ne, digits)
+    weekday = round_quotient(sw, nw * F.lit(MICRO), digits)
+    weekend = round_quotient(se, ne * F.lit(MICRO), digits)
     # (sw / nw) / (se / ne) without rounding either mean first; null if a side is empty or 0.
     ratio = F.when((nw > 0) & (ne > 0), round_quotient(sw * ne, se * nw, 2))
     return weekday, weekend, ratio
@@ -58,7 +56,7 @@ def weekday_weekend_all_measures(daily: DataFrame, measures: list[str] | None =
     long = daily.select(
         "station", "weekend",
         F.explode(F.array(*[
-            F.struct(F.lit(m).alias("measure"), as_exact(m).alias("v")) for m in measures
+            F.struct(F.lit(m).alias("measure"), as_micros(m).alias("v")) for m in measures
         ])).alias("m"),
     ).select("station", "weekend", "m.measure", "m.v")
     agg = long.groupBy("station", "measure").agg(
@@ -73,18 +71,24 @@ def weekday_weekend_all_measures(daily: DataFrame, measures: list[str] | None =
 
 def _network_day_aggregates():
     qualifies = F.col("pm10").isNotNull() & (F.col("pm10") != 0) & F.col("dust").isNotNull()
-    ratio = F.when(qualifies, as_exact("dust").cast(_RATIO) / as_exact("pm10").cast(MEASURE))
+    ratio = F.when(qualifies, exact_ratio("dust", "pm10"))
     return [
         F.count(F.lit(1)).cast("long").alias("stations"),
         F.count_if(F.col("pm10_over_who")).cast("long").alias("stations_over_who"),
         extreme_with_tiebreak(F.col("pm10"), F.col("station")).alias("_worst"),
         F.sum(ratio).alias("_share_sum"),
         F.count(ratio).alias("_share_n"),
-        F.sum(as_exact("pm10")).alias("_pm10_sum"),
+        exact_sum("pm10").alias("_pm10_sum"),
         F.count("pm10").alias("_pm10_n"),
     ]
 
 
+def _share_pct():
+    # The per-station ratios carry 20 places; Spark rounds decimals half away from zero.
+    pct = F.col("_share_sum") * F.lit(100) / F.col("_share_n").cast("decimal(20,0)")
+    return F.when(F.col("_share_n") > 0, F.round(pct, 0).cast("double"))
+
+
 def daily_network_stats(daily: DataFrame) -> DataFrame:
     """Per day across the network: stations reporting and above the PM10 limit, peak and
     mean PM10, and the dust share of PM10 (mean of per-station ratios), unfiltered."""
@@ -92,13 +96,13 @@ def daily_network_stats(daily: DataFrame) -> DataFrame:
     return agg.select(
         "day", "stations", "stations_over_who",
         F.col("_worst.v").alias("max_pm10"),
-        round_quotient(F.col("_pm10_sum"), F.col("_pm10_n"), 1).alias("mean_pm10"),
-        round_quotient(F.col("_share_sum") * F.lit(100), F.col("_share_n"), 0).alias("dust_share_pct"),
+        round_quotient(F.col("_pm10_sum"), F.col("_pm10_n") * F.lit(MICRO), 1).alias("mean_pm10"),
+        _share_pct().alias("dust_share_pct"),
     )
 
 
 def _episode_test(min_stations: int, min_share: float):
-    share_above = F.col("_share_sum") > F.lit(min_share).cast(MEASURE) * F.col("_share_n")
+    share_above = F.col("_share_sum") > F.lit(min_share).cast("decimal(10,6)") * F.col("_share_n")
     return (F.col("stations_over_who") >= min_stations) & (F.col("_share_n") > 0) & share_above
 
 
@@ -108,7 +112,7 @@ def _episode_columns():
         "stations_over_who",
         F.col("_worst.v").alias("max_pm10"),
         F.col("_worst.a").alias("worst_station"),
-        round_quotient(F.col("_share_sum") * F.lit(100), F.col("_share_n"), 0).alias("dust_share_pct"),
+        _share_pct().alias("dust_share_pct"),
     ]
 
 

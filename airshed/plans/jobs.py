@@ -305,8 +305,13 @@ def ingest_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate and flatten landed payloads; publish quarantine and long rows per source."""
     run = Run(spark, data_dir, job="ingest_payloads")
     checked, stations = _checked_payloads(spark, data_dir)
-    publish(ingest.quarantine(checked), run.table("payload_quarantine"))
-    long = replace_table(ingest.flatten_documents(checked, stations), run.table("raw_readings"), ["source"])
+    # Parsed once: the quarantine and the long rows both read the persisted documents.
+    checked = checked.persist()
+    try:
+        publish(ingest.quarantine(checked), run.table("payload_quarantine"))
+        long = replace_table(ingest.flatten_documents(checked, stations), run.table("raw_readings"), ["source"])
+    finally:
+        checked.unpersist()
     publish(long.groupBy("source").agg(F.count(F.lit(1)).cast("long").alias("rows")), run.table("load_counts"))
     return long.select(*ingest.LONG_COLUMNS)
 

@@ -56,9 +56,13 @@ def refresh_from_payloads(
     focus_station: str = DEFAULT_FOCUS_STATION,
 ) -> DataFrame:
     """Run one gated refresh; returns the quality report (check, severity, passed, failing_rows)."""
-    checked = ingest.validate_documents(ingest.parse_documents(payloads), stations)
-    publish(ingest.quarantine(checked), f"{work}/payload_quarantine")
-    raw = replace_table(ingest.flatten_documents(checked, stations), f"{work}/raw_readings", ["source"])
+    # Parsed once: the quarantine and the long rows both read the persisted documents.
+    checked = ingest.validate_documents(ingest.parse_documents(payloads), stations).persist()
+    try:
+        publish(ingest.quarantine(checked), f"{work}/payload_quarantine")
+        raw = replace_table(ingest.flatten_documents(checked, stations), f"{work}/raw_readings", ["source"])
+    finally:
+        checked.unpersist()
     air = raw.where(F.col("source") == "air")
     weather = raw.where(F.col("source") == "weather")
     run = Run(spark, out=work, air=air, weather=weather, stations=stations, today=today)
