@@ -297,7 +297,7 @@ def approx_daily_station_counts(spark: SparkSession, data_dir: str) -> DataFrame
 
 def _checked_payloads(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     stations = tables.stations(spark, data_dir)
-    checked = ingest.validate_documents(ingest.parse_documents(tables.payloads(spark, data_dir)), stations)
+    checked = ingest.validate_documents(ingest.parse_documents(tables.payload_documents(spark, data_dir)), stations)
     return checked, stations
 
 

@@ -91,7 +91,7 @@ def full_refresh(
     work = new_run_dir(spark, "full_refresh")
     target = published or f"{output_root(spark)}/published"
     return refresh_from_payloads(
-        spark, tables.payloads(spark, data_dir), tables.stations(spark, data_dir), work, target, today, expected
+        spark, tables.payload_documents(spark, data_dir), tables.stations(spark, data_dir), work, target, today, expected
     )
 
 

@@ -38,6 +38,28 @@ def payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "payloads")
 
 
+#: Below this many bytes a landed payload table is cheap to redistribute before parsing.
+SMALL_PAYLOAD_BYTES = 1 << 30
+
+
+def payload_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payloads laid out for parsing: parsing costs per document, not per byte read.
+
+    A small landed table can sit in one row group, which scans as a single task no matter
+    how the file is split.  Below ``SMALL_PAYLOAD_BYTES`` the documents are therefore
+    redistributed round-robin over the cluster's cores (a shuffle of little data);
+    larger tables already arrive in many splits and are read as they are.
+    """
+    docs = payloads(spark, data_dir)
+    path = table_path(data_dir, "payloads")
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    size = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getContentSummary(hpath).getLength()
+    if size < SMALL_PAYLOAD_BYTES:
+        return docs.repartition(spark.sparkContext.defaultParallelism)
+    return docs
+
+
 def readings_by_source(air: DataFrame, weather: DataFrame) -> DataFrame:
     """Air and weather long rows in one frame, tagged with ``source``."""
     cols = [c for c in READINGS_COLUMNS if c in air.columns]
