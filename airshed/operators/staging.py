@@ -20,9 +20,6 @@ from pyspark.sql import functions as F
 from airshed.functions.calendar import day_of, parse_hour
 from airshed.presets import DEFAULT_NETWORK, Network
 
-STAGED_MEASURES = ["pm2_5", "pm10", "no2", "o3", "dust", "eaqi", "temp_c", "wind_kmh", "rain_mm"]
-
-
 def pivot_hours(air: DataFrame, weather: DataFrame, network: Network = DEFAULT_NETWORK) -> DataFrame:
     """station, ts, day, one column per listed variable, and ``in_air``.
 

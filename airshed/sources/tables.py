@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airshed.sources.storage import fs_size
+
 READINGS_COLUMNS = ["load_id", "loaded_at", "station", "ts", "variable", "value"]
 
 
@@ -51,11 +53,7 @@ def payload_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     larger tables already arrive in many splits and are read as they are.
     """
     docs = payloads(spark, data_dir)
-    path = table_path(data_dir, "payloads")
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    size = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getContentSummary(hpath).getLength()
-    if size < SMALL_PAYLOAD_BYTES:
+    if fs_size(spark, table_path(data_dir, "payloads")) < SMALL_PAYLOAD_BYTES:
         return docs.repartition(spark.sparkContext.defaultParallelism)
     return docs
 

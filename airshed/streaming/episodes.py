@@ -16,7 +16,7 @@ from airshed.operators import insights
 from airshed.plans.incremental import DailyState
 from airshed.sources.deltas import SEQ, DeltaTable
 from airshed.sources.storage import new_run_dir
-from airshed.streaming.common import readings_stream, run_until_caught_up
+from airshed.streaming.common import readings_stream
 from airshed.streaming.rollup import daily_stream
 
 STATUS_COLUMNS = ["day", "stations_over_who", "max_pm10", "worst_station", "dust_share_pct", "is_episode"]
