@@ -252,12 +252,13 @@ def check_full_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_report(spark: SparkSession, data_dir: str, today: date = DEFAULT_TODAY) -> DataFrame:
     run = Run(spark, data_dir, job="quality_report", today=today)
-    return quality.quality_report(_checks(run))
+    return quality.standard_report(run.air, run.weather, run.staged, run.daily, run.expected_stations, today)
 
 
 def quality_gate(spark: SparkSession, data_dir: str, today: date = DEFAULT_TODAY) -> DataFrame:
     run = Run(spark, data_dir, job="quality_gate", today=today)
-    return quality.quality_gate(quality.quality_report(_checks(run)))
+    report = quality.standard_report(run.air, run.weather, run.staged, run.daily, run.expected_stations, today)
+    return quality.quality_gate(report)
 
 
 # --- load history -------------------------------------------------------------------------------
