@@ -1,7 +1,8 @@
 """The raw archive: every landed response body, unchanged, one document per line.
 
-Bodies are stored as text partitioned by source, so a run can be replayed offline from
-the archive alone (:func:`read_archive` feeds the same ingest as the landed table).
+Bodies are stored as text partitioned by source and request batch, so a run can be
+replayed offline from the archive alone: :func:`replay_documents` turns the archive
+back into payload rows that the same ingest validates, binds and flattens.
 """
 
 from __future__ import annotations
@@ -19,17 +20,37 @@ def write_archive(payloads: DataFrame, table: str, version: str) -> str:
     refused, and a new version replaces the previous one for readers.
     """
     folder = f"{table}/_versions/{version}"
-    write_fresh(payloads.select("source", "body"), folder, partition_by=["source"], fmt="text")
+    write_fresh(payloads.select("source", "batch_id", "body"), folder, partition_by=["source", "batch_id"], fmt="text")
     fs_create_marker(payloads.sparkSession, f"{table}/_committed/{version}")
     return folder
 
 
 def read_archive(spark: SparkSession, table: str) -> DataFrame | None:
-    """(source, body) pairs of the current archive version, or None when there is none."""
+    """(source, batch_id, body) of the current archive version, or None when there is none."""
     folder = current_version(spark, table)
     if folder is None:
         return None
-    return spark.read.text(folder).select("source", F.col("value").alias("body"))
+    text = spark.read.option("basePath", folder).text(folder)
+    return text.select("source", F.col("batch_id").cast("long").alias("batch_id"), F.col("value").alias("body"))
+
+
+def replay_documents(spark: SparkSession, table: str) -> DataFrame | None:
+    """Archived bodies as payload rows for ingest (offline replay).
+
+    The archive keeps bodies, sources and batches only; each replayed document gets a
+    ``doc_id`` derived from its content, and no load or fetch time.
+    """
+    archived = read_archive(spark, table)
+    if archived is None:
+        return None
+    return archived.select(
+        F.xxhash64("source", "batch_id", "body").alias("doc_id"),
+        F.lit(None).cast("long").alias("load_id"),
+        "source",
+        "batch_id",
+        F.lit(None).cast("timestamp_ntz").alias("fetched_at"),
+        "body",
+    )
 
 
 def archive_stats(archived: DataFrame) -> DataFrame:
