@@ -141,3 +141,23 @@ def test_refresh_publishes_only_when_the_gate_allows(spark, blocked):
         assert _same(a, b)
         headline = spark.read.json(f"{second}/headline_summary").first()
         assert headline.days == 5 and headline.stations == 3
+
+
+def test_payload_stream_in_several_batches_equals_batch_ingest(spark, sf_small):
+    from airshed.operators import ingest
+    from airshed.streaming.ingest import ingest_stream
+
+    payloads, stations = tables.payloads(spark, sf_small), tables.stations(spark, sf_small)
+    landing = _fresh(spark, "payload-landing")
+    docs = [r.doc_id for r in payloads.orderBy("fetched_at", "doc_id").select("doc_id").collect()]
+    chunks = [docs[i:i + 7] for i in range(0, len(docs), 7)]
+    for i, chunk in enumerate(chunks):
+        payloads.where(F.col("doc_id").isin(chunk)).coalesce(1).write.parquet(f"{landing}/arrival-{i:04d}")
+    out = _fresh(spark, "payload-stream")
+    stream = spark.readStream.schema(payloads.schema).option("maxFilesPerTrigger", 1).option("recursiveFileLookup", "true").parquet(landing)
+    streamed = ingest_stream(spark, stream, stations, out, f"{out}/_checkpoint")
+    batch, quarantined = ingest.ingest_payloads(payloads, stations)
+    assert _same(streamed, batch.select(*ingest.LONG_COLUMNS))
+    assert len(DeltaTable(spark, f"{out}/rows").commits()) == len(chunks)
+    stream_q = DeltaTable(spark, f"{out}/quarantine").read().select("doc_id", "reason")
+    assert _same(stream_q, quarantined.select("doc_id", "reason"))
