@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airshed.functions import sqltext as sq
-from airshed.functions.calendar import month_start
+from airshed.functions.calendar import is_weekend, month_start
 from airshed.functions.exact import exact_mean_key, exact_mean_rounded, exact_sum, round_quotient
 from airshed.functions.ordering import extreme_with_tiebreak, rank_desc
 from airshed.operators.dimension import VALID_DIMENSION_CTE
@@ -131,6 +131,20 @@ def completeness_by_station(staged: DataFrame, column: str = "pm2_5", min_share:
     )
 
 
+def diurnal_profile(staged: DataFrame, measures: tuple[str, ...] = ("pm2_5", "pm10", "no2")) -> DataFrame:
+    """Per station, hour of day and weekend flag: staged hours and mean levels.
+
+    The daily cycle of traffic pollutants (rush-hour NO2 peaks, night-time PM build-up)
+    is the usual way to tell traffic from dust or heating; weekends are kept apart
+    because traffic changes then.  Means are exact, rounded to one decimal.
+    """
+    keyed = staged.select("station", F.hour("ts").alias("hour"), is_weekend("day").alias("weekend"), *measures)
+    return keyed.groupBy("station", "hour", "weekend").agg(
+        F.count(F.lit(1)).cast("long").alias("hours"),
+        *[exact_mean_rounded(m, 1).alias(m) for m in measures],
+    )
+
+
 #: DuckDB CTEs ending in ``entity_summary``.
 ENTITY_SUMMARY_CTE = f"""{DAILY_ROLLUP_CTE}, {VALID_DIMENSION_CTE}, summary_base AS (
     SELECT d.station, v.note, count(*) AS days,
@@ -178,3 +192,8 @@ COMPLETENESS_BY_STATION_SQL = f"""WITH {HOURLY_STAGING_CTE}
 SELECT station, count(*) AS hours, count(pm2_5) AS pm2_5_hours,
     count(pm2_5) / count(*) AS share, 10 * count(pm2_5) >= 9 * count(*) AS passes
 FROM hourly_staging GROUP BY station"""
+
+DIURNAL_PROFILE_SQL = f"""WITH {HOURLY_STAGING_CTE}
+SELECT station, CAST(hour(ts) AS INTEGER) AS hour, dayofweek(day) IN (0, 6) AS weekend, count(*) AS hours,
+    {sq.mean_rounded('pm2_5')} AS pm2_5, {sq.mean_rounded('pm10')} AS pm10, {sq.mean_rounded('no2')} AS no2
+FROM hourly_staging GROUP BY 1, 2, 3"""

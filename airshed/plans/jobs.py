@@ -70,6 +70,11 @@ def station_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary.station_monthly_summary(Run(spark, data_dir, job="station_monthly_summary").daily)
 
 
+def diurnal_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean levels by station, hour of day and weekend flag."""
+    return summary.diurnal_profile(Run(spark, data_dir, job="diurnal_profile").staged)
+
+
 def completeness_by_station(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary.completeness_by_station(Run(spark, data_dir, job="completeness_by_station").staged)
 
@@ -272,6 +277,11 @@ def raw_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.raw_duplicate_keys(Run(spark, data_dir).readings)
 
 
+def revision_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings revised by later loads, with their first and final values."""
+    return history.revision_report(Run(spark, data_dir).readings)
+
+
 def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.load_audit(Run(spark, data_dir).readings)
 
