@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from airshed.functions import sqltext as sq
 from airshed.functions.exact import MICRO, as_micros, exact_mean_rounded, exact_ratio, exact_sum, round_quotient
-from airshed.functions.ordering import extreme_with_tiebreak
+from airshed.functions.ordering import extreme_with_tiebreak, number_rows
 from airshed.functions.stats import pair_count, pearson
 from airshed.operators.rollup import DAILY_ROLLUP_CTE
 from airshed.presets import EPISODE_MAX_GAP_DAYS, EPISODE_MIN_SHARE, EPISODE_MIN_STATIONS
@@ -137,6 +137,11 @@ def episode_day_status(
     return agg.select(*_episode_columns(), F.coalesce(_episode_test(min_stations, min_share), F.lit(False)).alias("is_episode"))
 
 
+def episode_calendar(episodes: DataFrame) -> DataFrame:
+    """Episode days in date order: row_no, day (the days that chart shading marks)."""
+    return number_rows(episodes.select("day"), [F.col("day").asc()]).select("row_no", "day")
+
+
 def label_day_ranges(
     days: DataFrame, keys: list[str] | None = None, max_gap: int = EPISODE_MAX_GAP_DAYS, day: str = "day"
 ) -> DataFrame:
