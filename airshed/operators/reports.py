@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from airshed.functions.ordering import number_rows
 from airshed.operators.insights import CONTRAST_CTE
 from airshed.operators.rollup import DAILY_ROLLUP_CTE
-from airshed.operators.summary import ENTITY_SUMMARY_CTE
+from airshed.operators.summary import ENTITY_SUMMARY_CTE, coverage_summary
 from airshed.presets import DEFAULT_FOCUS_STATION
 
 
@@ -109,12 +109,7 @@ def headline_summary(
         .select(F.struct("no2_weekday", "no2_weekend"))
         .scalar()
     )
-    return daily.agg(
-        F.min("day").alias("first_day"),
-        F.max("day").alias("last_day"),
-        F.countDistinct("day").cast("long").alias("days"),
-        F.countDistinct("station").cast("long").alias("stations"),
-    ).select(
+    return coverage_summary(daily).select(
         "first_day", "last_day", "days", "stations",
         episode_count.alias("dust_episode_days"),
         all_over.alias("all_stations_over_days"),

@@ -178,12 +178,6 @@ def headline_summary(spark: SparkSession, data_dir: str, focus_station: str = DE
     return record
 
 
-CHART_DATASETS = [
-    "entity_timeline", "exceedance_ranking", "contrast_ranking", "series_by_entity_mean",
-    "geo_summary", "dense_grid", "episode_ranges",
-]
-
-
 def chart_frames(run: Run) -> dict[str, DataFrame]:
     return {
         "entity_timeline": reports.entity_timeline(run.daily),

@@ -22,10 +22,7 @@ from airshed.plans.jobs import _headline, chart_frames
 from airshed.plans.run import Run
 from airshed.presets import DEFAULT_FOCUS_STATION, DEFAULT_TODAY
 from airshed.sources import tables
-from airshed.sources.storage import current_version, fs_create_marker, new_run_dir, output_root, publish, replace_table
-
-REPORT_SCHEMA = "check string, severity string, passed boolean, failing_rows long"
-
+from airshed.sources.storage import fs_create_marker, new_run_dir, output_root, publish, replace_table
 
 def publish_outputs(run: Run, published: str, focus_station: str = DEFAULT_FOCUS_STATION) -> str:
     """Write the headline JSON and every chart dataset as one new committed version."""
@@ -93,8 +90,3 @@ def full_refresh(
     return refresh_from_payloads(
         spark, tables.payload_documents(spark, data_dir), tables.stations(spark, data_dir), work, target, today, expected
     )
-
-
-def published_version(spark: SparkSession, published: str) -> str | None:
-    """The folder of the publication readers currently see, if any."""
-    return current_version(spark, published)
