@@ -161,3 +161,20 @@ def test_payload_stream_in_several_batches_equals_batch_ingest(spark, sf_small):
     assert len(DeltaTable(spark, f"{out}/rows").commits()) == len(chunks)
     stream_q = DeltaTable(spark, f"{out}/quarantine").read().select("doc_id", "reason")
     assert _same(stream_q, quarantined.select("doc_id", "reason"))
+
+
+def test_resume_after_a_step_stopped_half_way(spark, sf_small):
+    from airshed.operators import staging
+    from airshed.plans.incremental import load_order
+
+    air, weather = tables.air_readings(spark, sf_small), tables.weather_readings(spark, sf_small)
+    root = _fresh(spark, "half-way")
+    first = load_order(air, weather)[0][0]
+    # The partial hourly figures of the first load were committed, its daily rows were not.
+    state = DailyState(spark, root)
+    partial = staging.pivot_hours(air.where(F.col("load_id") == first), weather.where(F.col("load_id") == first))
+    state.hours.append(partial, f"load-{first}", partition_by=["day"])
+    resumed = refresh_by_load(spark, root, air, weather)
+    ok, message = compare(resumed, duck_connection(sf_small), rollup.DAILY_ROLLUP_SQL)
+    assert ok, message
+    assert len(DailyState(spark, root).hours.commits()) == len(load_order(air, weather))
