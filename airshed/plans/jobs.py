@@ -54,19 +54,23 @@ def entity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def enrich_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily rows of registered stations with the station note; other names drop out."""
     run = Run(spark, data_dir, job="enrich_daily")
     return summary.enrich_daily(run.daily, run.dimension)
 
 
 def coverage_by_station(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per station: first and last day with figures, days present and calendar days missing."""
     return summary.coverage_by_station(Run(spark, data_dir, job="coverage_by_station").daily)
 
 
 def approx_coverage_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First and last day, with sketch estimates of distinct days and stations (one pass)."""
     return summary.approx_coverage_summary(Run(spark, data_dir, job="approx_coverage_summary").daily)
 
 
 def station_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per station and calendar month: mean levels and days above the PM10 limit."""
     return summary.station_monthly_summary(Run(spark, data_dir, job="station_monthly_summary").daily)
 
 
@@ -76,6 +80,7 @@ def diurnal_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def completeness_by_station(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per station: share of staged hours with a PM2.5 value, and whether it reaches 90%."""
     return summary.completeness_by_station(Run(spark, data_dir, job="completeness_by_station").staged)
 
 
@@ -88,6 +93,7 @@ def weekday_weekend_contrast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weekday_weekend_all_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekday and weekend means and their ratio for every daily measure of every station."""
     return insights.weekday_weekend_all_measures(Run(spark, data_dir, job="weekday_weekend_all_measures").daily)
 
 
@@ -97,35 +103,43 @@ def episode_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def episode_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dust episode days merged into date ranges, one quiet day bridged."""
     return insights.episode_ranges(Run(spark, data_dir, job="episode_ranges").episodes)
 
 
 def episode_ranges_with_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each merged dust episode with its length and its peak day, value and station."""
     return insights.episode_ranges_with_peaks(Run(spark, data_dir, job="episode_ranges_with_peaks").episodes)
 
 
 def episode_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Network temperature, peak wind and rain on each dust-episode day."""
     run = Run(spark, data_dir, job="episode_weather")
     return insights.episode_weather(run.episodes, run.daily)
 
 
 def daily_network_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day: stations reporting and above the PM10 limit, peak and mean PM10, dust share."""
     return insights.daily_network_stats(Run(spark, data_dir, job="daily_network_stats").daily)
 
 
 def exceedance_runs_by_station(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per station, runs of days above the PM10 limit merged with the episode gap rule."""
     return insights.exceedance_runs_by_station(Run(spark, data_dir, job="exceedance_runs_by_station").daily)
 
 
 def measure_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pearson correlation of daily dust and PM10 over all station-days."""
     return insights.measure_correlation(Run(spark, data_dir, job="measure_correlation").daily)
 
 
 def measure_correlation_by_station(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per station, the Pearson correlation of daily dust and PM10."""
     return insights.measure_correlation_by_station(Run(spark, data_dir, job="measure_correlation_by_station").daily)
 
 
 def worst_three_days_per_station(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three highest daily PM10 days of every station."""
     return insights.worst_days_per_station(Run(spark, data_dir, job="worst_three_days_per_station").daily, k=3)
 
 
@@ -133,36 +147,44 @@ def worst_three_days_per_station(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def entity_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily PM10 by station then day, numbered (line-chart data)."""
     return reports.entity_timeline(Run(spark, data_dir, job="entity_timeline").daily)
 
 
 def exceedance_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stations by ascending share of days above the PM10 limit (bar-chart data)."""
     return reports.exceedance_ranking(Run(spark, data_dir, job="exceedance_ranking").summary)
 
 
 def contrast_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stations by ascending weekday NO2, weekend NO2 beside it (bar-chart data)."""
     return reports.contrast_ranking(Run(spark, data_dir, job="contrast_ranking").contrast)
 
 
 def series_by_entity_mean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily PM10 ordered from the cleanest to the most polluted station (heat-map rows)."""
     run = Run(spark, data_dir, job="series_by_entity_mean")
     return reports.series_by_entity_mean(run.daily, run.summary)
 
 
 def geo_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Station coordinates and note with mean PM10 (map data)."""
     run = Run(spark, data_dir, job="geo_summary")
     return reports.geo_summary(run.dimension, run.summary)
 
 
 def dense_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every station against every day, null where a figure is missing (heat-map grid)."""
     return reports.dense_grid(Run(spark, data_dir, job="dense_grid").daily)
 
 
 def worst_entity(spark: SparkSession, data_dir: str, k: int = 1) -> DataFrame:
+    """The k stations with the highest PM10 exceedance share, each with its worst day."""
     return reports.worst_entity(Run(spark, data_dir, job="worst_entity").summary, k)
 
 
 def station_no2_lookup(spark: SparkSession, data_dir: str, station: str = DEFAULT_FOCUS_STATION) -> DataFrame:
+    """Weekday and weekend NO2 of one named station; no rows when it is absent."""
     return reports.station_lookup(Run(spark, data_dir, job="station_no2_lookup").contrast, station)
 
 
@@ -203,6 +225,7 @@ def publish_charts(run: Run, folder: str) -> DataFrame:
 
 
 def publish_chart_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish every chart dataset and report the rows of each."""
     run = Run(spark, data_dir, job="publish_chart_datasets")
     return publish_charts(run, run.table("charts"))
 
@@ -216,45 +239,55 @@ def _checks(run: Run, expected=None, today: date | None = None) -> list[quality.
 
 
 def check_air_coverage(spark: SparkSession, data_dir: str, expected: int | None = None) -> DataFrame:
+    """Error check: distinct stations in the air readings differ from the expected count."""
     run = Run(spark, data_dir, job="check_air_coverage")
     return quality.check_station_coverage(run.air, run.expected_stations if expected is None else expected)
 
 
 def check_weather_coverage(spark: SparkSession, data_dir: str, expected: int | None = None) -> DataFrame:
+    """Error check: distinct stations in the weather readings differ from the expected count."""
     run = Run(spark, data_dir, job="check_weather_coverage")
     return quality.check_station_coverage(run.weather, run.expected_stations if expected is None else expected)
 
 
 def check_unique_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Error check: a station and hour repeated in the staged table."""
     return quality.check_unique_key(Run(spark, data_dir, job="check_unique_key").staged)
 
 
 def check_value_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Error check: staged pollutant values outside their plausible range."""
     return quality.check_value_range(Run(spark, data_dir, job="check_value_range").staged)
 
 
 def check_column_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Warning check: staged hours where PM2.5 exceeds PM10 by more than one unit."""
     return quality.check_column_order(Run(spark, data_dir, job="check_column_order").staged)
 
 
 def check_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Error check: stations with under 90% of staged hours carrying PM2.5."""
     return quality.check_completeness(Run(spark, data_dir, job="check_completeness").staged)
 
 
 def check_freshness(spark: SparkSession, data_dir: str, today: date = DEFAULT_TODAY) -> DataFrame:
+    """Error check: the newest staged day is more than three days before ``today``."""
     return quality.check_freshness(Run(spark, data_dir, job="check_freshness").staged, today)
 
 
 def check_full_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Warning check: days after the first whose PM2.5 hour count is neither 0 nor 24."""
     return quality.check_full_days(Run(spark, data_dir, job="check_full_days").daily)
 
 
 def quality_report(spark: SparkSession, data_dir: str, today: date = DEFAULT_TODAY) -> DataFrame:
+    """Every check, run to the end: passed and offending rows per check."""
     run = Run(spark, data_dir, job="quality_report", today=today)
     return quality.standard_report(run.air, run.weather, run.staged, run.daily, run.expected_stations, today)
 
 
 def quality_gate(spark: SparkSession, data_dir: str, today: date = DEFAULT_TODAY) -> DataFrame:
+    """Whether results may be published: blocked exactly when an error check failed."""
     run = Run(spark, data_dir, job="quality_gate", today=today)
     report = quality.standard_report(run.air, run.weather, run.staged, run.daily, run.expected_stations, today)
     return quality.quality_gate(report)
@@ -264,10 +297,12 @@ def quality_gate(spark: SparkSession, data_dir: str, today: date = DEFAULT_TODAY
 
 
 def latest_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current value of every station, hour and variable across all loads."""
     return history.latest_readings(Run(spark, data_dir).readings)
 
 
 def raw_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings delivered more than once, with their loads and distinct values."""
     return history.raw_duplicate_keys(Run(spark, data_dir).readings)
 
 
@@ -277,23 +312,28 @@ def revision_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per load and source: rows, stations, hour window, nulls and delivery lag."""
     return history.load_audit(Run(spark, data_dir).readings)
 
 
 def orphan_station_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings whose station name is not in the station dimension."""
     run = Run(spark, data_dir)
     return history.orphan_station_readings(run.readings, run.dimension)
 
 
 def unknown_variables_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Variables that reach the long tables but are not pivoted."""
     return history.unknown_variables_report(Run(spark, data_dir).readings)
 
 
 def hourly_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per station, the stretches of missing hours inside its air series."""
     return history.hourly_gaps(tables.air_readings(spark, data_dir))
 
 
 def approx_daily_station_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, a sketch estimate of the stations reporting air data."""
     return history.approx_daily_station_counts(tables.air_readings(spark, data_dir))
 
 
@@ -322,21 +362,25 @@ def ingest_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def payload_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landed document: valid or the first rule broken, items and long rows."""
     checked, _ = _checked_payloads(spark, data_dir)
     return ingest.payload_validation_report(checked)
 
 
 def validate_location_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents whose item count differs from their batch's station count."""
     checked, _ = _checked_payloads(spark, data_dir)
     return ingest.validate_location_count(checked)
 
 
 def validate_array_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Variable arrays whose length differs from the time array."""
     checked, stations = _checked_payloads(spark, data_dir)
     return ingest.validate_array_lengths(checked, stations)
 
 
 def duplicate_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Responses delivered more than once with identical bodies."""
     return ingest.duplicate_payloads(tables.payloads(spark, data_dir))
 
 
