@@ -201,6 +201,7 @@ def headline_summary(spark: SparkSession, data_dir: str, focus_station: str = DE
 
 
 def chart_frames(run: Run) -> dict[str, DataFrame]:
+    """The chart datasets of one refresh, by name."""
     return {
         "entity_timeline": reports.entity_timeline(run.daily),
         "exceedance_ranking": reports.exceedance_ranking(run.summary),

@@ -41,6 +41,7 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def output_root(spark: SparkSession) -> str:
+    """The shared folder under which jobs write their runs."""
     configured = spark.conf.get(OUTPUT_SETTING, None)
     if configured:
         return configured.rstrip("/")
@@ -62,6 +63,7 @@ def _fs(spark: SparkSession, path: str):
 
 
 def fs_is_dir(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder on the cluster file system."""
     fs, hpath = _fs(spark, path)
     return bool(fs.getFileStatus(hpath).isDirectory())
 
@@ -145,6 +147,7 @@ def current_version(spark: SparkSession, table: str) -> str | None:
 
 
 def read_current(spark: SparkSession, table: str, fmt: str = "parquet") -> DataFrame | None:
+    """The newest committed version of ``table``, or None before the first commit."""
     folder = current_version(spark, table)
     return spark.read.format(fmt).load(folder) if folder else None
 

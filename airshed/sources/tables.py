@@ -16,6 +16,7 @@ READINGS_COLUMNS = ["load_id", "loaded_at", "station", "ts", "variable", "value"
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Location of landed table ``name`` under ``data_dir``."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
@@ -25,18 +26,22 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def air_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed ``air_readings`` table."""
     return read_table(spark, data_dir, "air_readings")
 
 
 def weather_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed ``weather_readings`` table."""
     return read_table(spark, data_dir, "weather_readings")
 
 
 def stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed ``stations`` table."""
     return read_table(spark, data_dir, "stations")
 
 
 def payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed ``payloads`` table."""
     return read_table(spark, data_dir, "payloads")
 
 

@@ -23,6 +23,7 @@ STATUS_COLUMNS = ["day", "stations_over_who", "max_pm10", "worst_station", "dust
 
 
 def current_episode_days(status: DeltaTable) -> DataFrame | None:
+    """Days whose newest status is an episode, with their episode columns."""
     rows = status.read()
     if rows is None:
         return None
@@ -52,5 +53,6 @@ def episode_stream(spark: SparkSession, readings: DataFrame, out: str, checkpoin
 
 
 def streaming_episode_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the long tables, keep daily figures and episode status, and return the episode ranges."""
     out = new_run_dir(spark, "streaming_episode_sessions")
     return episode_stream(spark, readings_stream(spark, data_dir, max_files=1), out, f"{out}/_checkpoint")

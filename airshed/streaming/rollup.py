@@ -30,6 +30,7 @@ def daily_stream(spark: SparkSession, readings: DataFrame, out: str, checkpoint:
 
 
 def streaming_daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the long tables into the daily state and return the daily table."""
     out = new_run_dir(spark, "streaming_daily_rollup")
     state = daily_stream(spark, readings_stream(spark, data_dir, max_files=1), out, f"{out}/_checkpoint")
     return state.current()
