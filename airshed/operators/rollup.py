@@ -16,6 +16,10 @@ from airshed.functions.exact import MICRO, exact_mean_above, exact_mean_rounded,
 from airshed.operators.staging import HOURLY_STAGING_CTE
 from airshed.presets import DEFAULT_NETWORK, Network
 
+DAILY_SCHEMA = (
+    "station string, day date, hours bigint, pm2_5 double, pm10 double, no2 double, o3_max double, dust double, "
+    "temp_c double, wind_max_kmh double, rain_mm double, pm2_5_over_who boolean, pm10_over_who boolean, weekend boolean"
+)
 DAILY_COLUMNS = [
     "station", "day", "hours", "pm2_5", "pm10", "no2", "o3_max", "dust", "temp_c",
     "wind_max_kmh", "rain_mm", "pm2_5_over_who", "pm10_over_who", "weekend",

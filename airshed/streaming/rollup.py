@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from airshed.operators.rollup import DAILY_SCHEMA
 from airshed.plans.incremental import DailyState
 from airshed.sources.storage import new_run_dir
 from airshed.streaming.common import readings_stream, run_until_caught_up, split_sources
@@ -33,4 +34,5 @@ def streaming_daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the long tables into the daily state and return the daily table."""
     out = new_run_dir(spark, "streaming_daily_rollup")
     state = daily_stream(spark, readings_stream(spark, data_dir, max_files=1), out, f"{out}/_checkpoint")
-    return state.current()
+    current = state.current()
+    return current if current is not None else spark.createDataFrame([], DAILY_SCHEMA)
