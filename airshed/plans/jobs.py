@@ -234,11 +234,6 @@ def publish_chart_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- quality ----------------------------------------------------------------------------------
 
 
-def _checks(run: Run, expected=None, today: date | None = None) -> list[quality.Check]:
-    target = run.expected_stations if expected is None else expected
-    return quality.standard_checks(run.air, run.weather, run.staged, run.daily, target, today or run.today)
-
-
 def check_air_coverage(spark: SparkSession, data_dir: str, expected: int | None = None) -> DataFrame:
     """Error check: distinct stations in the air readings differ from the expected count."""
     run = Run(spark, data_dir, job="check_air_coverage")
