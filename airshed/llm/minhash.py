@@ -142,7 +142,7 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
     parts = placed.select(
         F.col("id").alias("doc_id"), "component", "own", F.explode(F.when(F.col("blocks") == 1, other).otherwise(F.array_remove(other, F.col("own")))).alias("with")
     ).select("doc_id", F.xxhash64("component", F.least("own", "with"), F.greatest("own", "with")).alias("part"))
-    links = _forests(parts.join(docs.select("doc_id", "text"), "doc_id"), words, percent)
+    links = _forests(parts.join(docs.select("doc_id", "text").hint("merge"), "doc_id"), words, percent)
 
     groups = components(links).withColumnRenamed("id", "first")
     found = sketches.join(firsts, same, "left").join(groups, "first", "left")
