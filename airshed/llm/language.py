@@ -114,10 +114,7 @@ def predict(docs: DataFrame, model: LanguageModel) -> DataFrame:
     A null text, one without a letter, and any text when no language was learned is ``und``
     with score 0.  Ties go to the first language by name.  Other columns are ignored.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
         names = np.array([*model.languages, "und"], object)
         for batch in batches:
             for part in slices(batch, 1):

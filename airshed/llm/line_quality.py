@@ -32,6 +32,8 @@ KINDS = {
 }
 MASKS = np.array([[c in kind for c in range(256)] for kind in KINDS.values()])
 FEATURES = len(KINDS) + 7
+#: A document with at least this score is good.
+GOOD = 0.7
 
 
 def line_features(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -101,7 +103,7 @@ class LineModel:
         return np.array(out)
 
 
-def fit(documents: list[tuple[np.ndarray, int]], rounds: int = 300, decay: float = 1e-3) -> LineModel:
+def fit(documents: list[tuple[np.ndarray, int]], rounds: int = 400, decay: float = 1e-4) -> LineModel:
     """Maximise the likelihood of line labels, where each line has the label of its document."""
     documents = sorted(documents, key=lambda d: -len(d[0]))
     if not documents:
@@ -170,12 +172,10 @@ def learn(docs: DataFrame, labels: DataFrame, sample: int = 6000, lines: int = 1
 
 def score(docs: DataFrame, model: LineModel) -> DataFrame:
     """``doc_id, score`` for every row; a null text is empty, and an empty text is one empty line."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, 1, 4 << 20):
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(shared.value.scores(part.column(1)))], ["doc_id", "score"])
+                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(model.scores(part.column(1)))], ["doc_id", "score"])
 
     return docs.select("doc_id", "text").mapInArrow(work, "doc_id long, score double")
 
@@ -185,4 +185,4 @@ def document_quality(spark, data_dir: str) -> DataFrame:
     docs, labels = (spark.read.parquet(f"{data_dir}/{name}.parquet") for name in ("documents", "labels"))
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
     scored = score(docs, learn(docs, labels.where(~held_out)))
-    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= GOOD).cast("int").alias("predicted"))

@@ -19,7 +19,7 @@ from airshed.llm.columns import WHITE, let, words
 RULES = [
     ("symbols", "n_symbols / word_chars", 0.01, 0.05),
     ("repeated words", "n_repeat_words / n_words", 0.2, 0.4),
-    ("repeated lines", "n_dup_lines / n_lines", 0.15, 0.3),
+    ("repeated lines", "n_dup_lines / n_lines", 0.2, 0.5),
     ("capitals", "n_capitals / word_chars", 0.15, 0.4),
     ("long words", "word_chars / n_words", 10, 16),
     ("short words", "n_words / word_chars", 0.4, 0.6),
@@ -80,7 +80,7 @@ def estimate(votes: dict[tuple[int, ...], int]) -> tuple[float, list[tuple[float
             said = {(s, c): sum(n * (bad[v] if c else 1 - bad[v]) for v, n in votes.items() if v[r] == s) for s in (1, -1) for c in (1, 0)}
             hit = (said[1, 1] + 1) / (said[1, 1] + said[-1, 1] + 2)
             # A rule is never taken to call good documents bad more often than bad ones.
-            miss = min((said[1, 0] + 0.01) / (said[1, 0] + said[-1, 0] + 1), hit)
+            miss = min((said[1, 0] + 1) / (said[1, 0] + said[-1, 0] + 2), hit)
             adds.append((math.log(miss / hit), math.log((1 - miss) / (1 - hit))))
         odds = {v: prior + sum(adds[r][0] if s == 1 else adds[r][1] if s else 0 for r, s in enumerate(v)) for v in votes}
         bad = {v: 1 / (1 + math.exp(min(max(x, -500), 500))) for v, x in odds.items()}
@@ -91,17 +91,18 @@ def judge(docs: DataFrame) -> DataFrame:
     """The measures of every row with ``base_failed``, ``probability`` of being good and ``kept``.
 
     Texts of under 50 words, and those with over half of their words in repeated windows, fail
-    the base rules and are not kept whatever their quality.  Other columns are ignored.
+    the base rules and are not kept whatever their votes, which do not count in the estimate.
+    Other columns are ignored.
     """
     counted = stored(measures(docs), "measures")
     cast = [F.expr(f"CASE WHEN n_words = 0 THEN 0 WHEN {value} <= {good} THEN -1 WHEN {value} > {bad} THEN 1 ELSE 0 END") for _, value, good, bad in RULES]
-    voted = counted.withColumn("votes", F.array(*cast))
-    prior, adds = estimate({tuple(r["votes"]): r["count"] for r in voted.groupBy("votes").count().collect()})
+    failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    voted = counted.withColumn("base_failed", failed).withColumn("votes", F.array(*cast))
+    prior, adds = estimate({tuple(r["votes"]): r["count"] for r in voted.where("NOT base_failed").groupBy("votes").count().collect()})
     odds = F.lit(prior)
     for r, (bad, good) in enumerate(adds):
         odds += F.when(F.get("votes", F.lit(r)) == 1, bad).when(F.get("votes", F.lit(r)) == -1, good).otherwise(0.0)
-    failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    return voted.withColumn("base_failed", failed).withColumn("probability", 1 / (1 + F.exp(-odds))).withColumn("kept", ~failed & (F.col("probability") >= 0.5)).drop("votes")
+    return voted.withColumn("probability", 1 / (1 + F.exp(-odds))).withColumn("kept", ~failed & (F.col("probability") >= 0.5)).drop("votes")
 
 
 def judged_documents(spark, data_dir: str) -> DataFrame:

@@ -33,7 +33,6 @@ def test_quality_of_held_out_documents(spark, data_root):
     labels = spark.read.parquet(f"{data_root}/sf0.1/labels.parquet")
     rows = rows.join(labels, "doc_id").collect()
     good, bad = ([r.predicted for r in rows if r.quality == q] for q in (1, 0))
-    print(len(good), np.mean(good), len(bad), np.mean(bad))
     assert np.mean(good) >= 0.97 and np.mean(bad) <= 0.1
 
 
