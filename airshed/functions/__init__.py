@@ -1,33 +1 @@
 """Column expressions shared by the operators: exact means and rounding, time, ordering."""
-
-from airshed.functions.calendar import day_of, hours_between, is_weekend, month_start, parse_hour
-from airshed.functions.exact import (
-    as_micros,
-    exact_mean_above,
-    exact_mean_key,
-    exact_mean_rounded,
-    exact_sum,
-    round_exact,
-    round_quotient,
-)
-from airshed.functions.ordering import extreme_with_tiebreak, number_rows, rank_desc
-from airshed.functions.stats import pearson
-
-__all__ = [
-    "as_micros",
-    "day_of",
-    "exact_mean_above",
-    "exact_mean_key",
-    "exact_mean_rounded",
-    "exact_sum",
-    "extreme_with_tiebreak",
-    "hours_between",
-    "is_weekend",
-    "month_start",
-    "number_rows",
-    "parse_hour",
-    "pearson",
-    "rank_desc",
-    "round_exact",
-    "round_quotient",
-]

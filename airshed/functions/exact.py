@@ -3,11 +3,13 @@
 Floating-point sums depend on the order in which rows arrive, and on a cluster that
 order changes from run to run.  A daily mean of 15.05 can then round to 15.0 on one
 run and 15.1 on the next.  Every published mean and ratio is therefore computed
-exactly: each measurement is carried as a whole number of millionths (a ``long``; the
-readings hold at most a few decimals, so this is the stored value exactly), sums are
-integer sums that hash aggregation keeps in fixed-width buffers, and only the final
-quotient of each group is rounded, half away from zero, with exact decimal integer
-arithmetic.  Only the published figure becomes a double.
+exactly: each measurement is carried as a whole number of billionths, sums are integer
+sums that hash aggregation keeps in fixed-width buffers, and only the final quotient of
+each group is rounded, half away from zero, with exact decimal integer arithmetic.  Only
+the published figure becomes a double.
+
+Values of 100 million and more, such as fill values for missing data, are no measurements
+but still count.  A group that holds one gets its figures in floating point.
 """
 
 from __future__ import annotations
@@ -16,8 +18,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-#: Measurements are carried in millionths.
-MICRO = 1_000_000
+#: Measurements are carried in billionths.
+UNIT = 1_000_000_000
+#: From here on a value is not carried exactly.
+HUGE = 1e8
 #: Carrier of exact ratios of two measurements.
 RATIO = DecimalType(38, 20)
 #: Integer-valued decimal used for exact floor division.
@@ -28,14 +32,26 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def as_micros(c: Column | str) -> Column:
-    """A double measurement as a whole number of millionths (null stays null)."""
-    return F.rint(_col(c) * F.lit(float(MICRO))).cast("long")
+def as_units(c: Column | str) -> Column:
+    """A double as a whole number of billionths (null stays null); huge values count as ``HUGE``."""
+    col = _col(c)
+    bounded = F.when(col >= HUGE, HUGE).when(col <= -HUGE, -HUGE).otherwise(col)
+    return (bounded.cast(DecimalType(18, 9)) * F.lit(UNIT)).cast(DecimalType(18, 0))
+
+
+def _any_huge(col: Column) -> Column:
+    return F.max(F.abs(col)) >= HUGE
 
 
 def exact_sum(c: Column | str) -> Column:
-    """Aggregate: order-independent sum of a measurement, in millionths; null if no values."""
-    return F.sum(as_micros(c))
+    """Aggregate: order-independent sum of a measurement, in billionths; null if no values."""
+    return F.sum(as_units(c))
+
+
+def exact_sum_rounded(c: Column | str, digits: int = 1) -> Column:
+    """Aggregate: sum of the non-null values, rounded half away from zero; null if none."""
+    col = _col(c)
+    return F.when(_any_huge(col), F.round(F.sum(col), digits)).otherwise(round_quotient(exact_sum(col), F.lit(UNIT), digits))
 
 
 def round_quotient(num: Column, den: Column, digits: int) -> Column:
@@ -56,32 +72,33 @@ def round_quotient(num: Column, den: Column, digits: int) -> Column:
 
 def round_exact(value: Column | str, digits: int) -> Column:
     """A measurement rounded half away from zero."""
-    return round_quotient(as_micros(value), F.lit(MICRO), digits)
+    col = _col(value)
+    return F.when(F.abs(col) >= HUGE, F.round(col, digits)).otherwise(round_quotient(as_units(col), F.lit(UNIT), digits))
 
 
 def exact_mean_rounded(c: Column | str, digits: int = 1) -> Column:
     """Aggregate: mean of the non-null values, rounded half away from zero; null if none."""
     col = _col(c)
-    return round_quotient(exact_sum(col), F.count(col) * F.lit(MICRO), digits)
+    exact = round_quotient(exact_sum(col), F.count(col) * F.lit(UNIT), digits)
+    return F.when(_any_huge(col), F.round(F.avg(col), digits)).otherwise(exact)
 
 
 def exact_mean_above(c: Column | str, limit: float) -> Column:
     """Aggregate: whether the unrounded mean is strictly above ``limit``; null if no values."""
     col = _col(c)
     n = F.count(col)
-    return F.when(n > 0, exact_sum(col) > F.lit(round(limit * MICRO)) * n)
+    return F.when(_any_huge(col), F.avg(col) > limit).when(n > 0, exact_sum(col) > F.lit(round(limit * UNIT)) * n)
 
 
-def exact_mean_key(total_micros: Column, count: Column) -> Column:
-    """A sortable mean from an exact sum in millionths and a count.
+def exact_mean_key(total: Column, count: Column) -> Column:
+    """A sortable mean from an exact sum in billionths and a count.
 
-    Both are whole numbers below 2**53, and IEEE division is correctly rounded, so
-    equal means give equal keys and different means (of realistic counts) differ.
+    IEEE division is correctly rounded, so equal sums and counts give equal keys.
     """
-    return total_micros.cast("double") / count.cast("double")
+    return total.cast("double") / count.cast("double")
 
 
 def exact_ratio(num: Column | str, den: Column | str) -> Column:
     """``num / den`` of two measurements as an exact-enough decimal (20 places); null if ``den`` is 0."""
-    d = as_micros(den)
-    return F.when(d != 0, as_micros(num).cast(RATIO) / d.cast(DecimalType(20, 0)))
+    d = as_units(den)
+    return F.when(d != 0, as_units(num).cast(RATIO) / d.cast(DecimalType(20, 0)))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airshed.functions import sqltext as sq
-from airshed.functions.exact import MICRO, as_micros, exact_mean_rounded, exact_ratio, exact_sum, round_quotient
+from airshed.functions.exact import UNIT, as_units, exact_mean_rounded, exact_ratio, exact_sum, round_quotient
 from airshed.functions.ordering import extreme_with_tiebreak, number_rows
 from airshed.functions.stats import pair_count, pearson
 from airshed.operators.rollup import DAILY_ROLLUP_CTE
@@ -17,14 +17,14 @@ DAILY_MEASURE_COLUMNS = ["pm2_5", "pm10", "no2", "o3_max", "dust", "temp_c", "wi
 
 def _side_sums(measure: str, weekend: bool):
     side = F.col("weekend") if weekend else ~F.col("weekend")
-    kept = F.when(side, as_micros(measure))
+    kept = F.when(side, as_units(measure))
     return F.sum(kept), F.count(kept)
 
 
 def _contrast_columns(sw, nw, se, ne, digits: int = 1):
     """weekday, weekend, ratio from exact sums and counts of each side."""
-    weekday = round_quotient(sw, nw * F.lit(MICRO), digits)
-    weekend = round_quotient(se, ne * F.lit(MICRO), digits)
+    weekday = round_quotient(sw, nw * F.lit(UNIT), digits)
+    weekend = round_quotient(se, ne * F.lit(UNIT), digits)
     # (sw / nw) / (se / ne) without rounding either mean first; null if a side is empty or 0.
     ratio = F.when((nw > 0) & (ne > 0), round_quotient(sw * ne, se * nw, 2))
     return weekday, weekend, ratio
@@ -56,7 +56,7 @@ def weekday_weekend_all_measures(daily: DataFrame, measures: list[str] | None =
     long = daily.select(
         "station", "weekend",
         F.explode(F.array(*[
-            F.struct(F.lit(m).alias("measure"), as_micros(m).alias("v")) for m in measures
+            F.struct(F.lit(m).alias("measure"), as_units(m).alias("v")) for m in measures
         ])).alias("m"),
     ).select("station", "weekend", "m.measure", "m.v")
     agg = long.groupBy("station", "measure").agg(
@@ -96,7 +96,7 @@ def daily_network_stats(daily: DataFrame) -> DataFrame:
     return agg.select(
         "day", "stations", "stations_over_who",
         F.col("_worst.v").alias("max_pm10"),
-        round_quotient(F.col("_pm10_sum"), F.col("_pm10_n") * F.lit(MICRO), 1).alias("mean_pm10"),
+        round_quotient(F.col("_pm10_sum"), F.col("_pm10_n") * F.lit(UNIT), 1).alias("mean_pm10"),
         _share_pct().alias("dust_share_pct"),
     )
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from airshed.functions import sqltext as sq
 from airshed.functions.calendar import is_weekend
-from airshed.functions.exact import MICRO, exact_mean_above, exact_mean_rounded, exact_sum, round_exact, round_quotient
+from airshed.functions.exact import exact_mean_above, exact_mean_rounded, exact_sum_rounded, round_exact
 from airshed.operators.staging import HOURLY_STAGING_CTE
 from airshed.presets import DEFAULT_NETWORK, Network
 
@@ -32,7 +32,7 @@ def _measure(out: str, src: str, stat: str):
     if stat == "max":
         return round_exact(F.max(src), 1).alias(out)
     if stat == "sum":
-        return round_quotient(exact_sum(src), F.lit(MICRO), 1).alias(out)
+        return exact_sum_rounded(src, 1).alias(out)
     raise ValueError(f"unknown daily statistic {stat!r} for {out}")
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airshed.operators import dimension as dim_ops
-from airshed.operators import history, ingest, insights, quality, reports, summary
+from airshed.operators import history, ingest, insights, quality, reports, summary, trends, unreadable
 from airshed.plans.run import Run
 from airshed.presets import DEFAULT_FOCUS_STATION, DEFAULT_TODAY
 from airshed.sources import archive, tables
@@ -102,6 +102,22 @@ def episode_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return Run(spark, data_dir, job="episode_days").episodes
 
 
+def episode_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dust episode days in date order, numbered."""
+    return insights.episode_calendar(Run(spark, data_dir, job="episode_calendar").episodes)
+
+
+def daily_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish and return the lasting daily history: current figures, and archived ones for other days."""
+    run = Run(spark, data_dir, job="daily_history")
+    return run.publish(trends.daily_history(run.daily, tables.read_table(spark, data_dir, "daily_archive")), "daily_history")
+
+
+def station_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Change of each station's monthly mean PM10 against the same month a year before."""
+    return trends.station_trend(daily_history(spark, data_dir))
+
+
 def episode_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dust episode days merged into date ranges, one quiet day bridged."""
     return insights.episode_ranges(Run(spark, data_dir, job="episode_ranges").episodes)
@@ -383,5 +399,28 @@ def duplicate_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 def raw_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive every body by source, read the archive back and report what it holds."""
     folder = new_run_dir(spark, "raw_archive")
-    archive.write_archive(tables.payloads(spark, data_dir), f"{folder}/archive", "v1")
+    archive.write_archive(tables.payloads(spark, data_dir), f"{folder}/archive")
     return archive.archive_stats(archive.read_archive(spark, f"{folder}/archive"))
+
+
+def forecast_skill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far forecast hours were from the values delivered for them once observed."""
+    checked, stations = _checked_payloads(spark, data_dir)
+    return trends.forecast_skill(ingest.flatten_documents(checked, stations))
+
+
+def unreadable_readings_report(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """Count readings whose time or value cannot be read, and keep them with the reason.
+
+    In strict mode any such reading raises instead.
+    """
+    run = Run(spark, data_dir, job="unreadable_readings_report")
+    columns = ["source", "load_id", "station", "ts", "variable", F.col("value").cast("string").alias("value")]
+    landed = [table.select(F.lit(f"{source}_readings").alias("table_name"), F.lit(source).alias("source"), *columns[1:]) for source, table in (("air", run.air), ("weather", run.weather))]
+    checked, stations = _checked_payloads(spark, data_dir)
+    delivered = ingest.delivered_readings(checked, stations).select(F.lit("payloads").alias("table_name"), *columns)
+    marked = unreadable.mark_unreadable(landed[0].unionByName(landed[1]).unionByName(delivered))
+    bad = replace_table(unreadable.unreadable_rows(marked), run.table("unreadable_readings"))
+    if strict and (found := bad.first()):
+        raise ValueError(f"load {found.load_id} of {found.table_name} has an unreadable {found.reason}: {found.ts!r}, {found.value!r}")
+    return unreadable.unreadable_report(marked)

@@ -22,7 +22,8 @@ from airshed.plans.jobs import _headline, chart_frames
 from airshed.plans.run import Run
 from airshed.presets import DEFAULT_FOCUS_STATION, DEFAULT_TODAY
 from airshed.sources import tables
-from airshed.sources.storage import fs_create_marker, new_run_dir, output_root, publish, replace_table
+from airshed.sources.archive import read_archive, write_archive
+from airshed.sources.storage import fs_create_marker, new_run_dir, output_root, publish, read_current, replace_table
 
 def publish_outputs(run: Run, published: str, focus_station: str = DEFAULT_FOCUS_STATION) -> str:
     """Write the headline JSON and every chart dataset as one new committed version."""
@@ -90,3 +91,12 @@ def full_refresh(
     return refresh_from_payloads(
         spark, tables.payload_documents(spark, data_dir), tables.stations(spark, data_dir), work, target, today, expected
     )
+
+
+def offline_replay(spark: SparkSession, data_dir: str, published: str | None = None) -> DataFrame:
+    """Archive the landed responses, rebuild everything from the archive alone, and return the daily table."""
+    work = new_run_dir(spark, "offline_replay")
+    write_archive(tables.payloads(spark, data_dir), f"{work}/archive")
+    archived = read_archive(spark, f"{work}/archive")
+    refresh_from_payloads(spark, archived, tables.stations(spark, data_dir), work, published or f"{output_root(spark)}/published")
+    return read_current(spark, f"{work}/daily_rollup")

@@ -1,8 +1,7 @@
-"""The raw archive: every landed response body, unchanged, one document per line.
+"""The raw archive: every landed response unchanged, with when and for what it was fetched.
 
-Bodies are stored as text partitioned by source and request batch, so a run can be
-replayed offline from the archive alone: :func:`replay_documents` turns the archive
-back into payload rows that the same ingest validates, binds and flattens.
+A run can be repeated from the archive alone: its documents go through the same ingest as
+landed payloads.
 """
 
 from __future__ import annotations
@@ -10,47 +9,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airshed.sources.storage import current_version, fs_create_marker, write_fresh
+from airshed.sources.storage import publish, read_current
 
+ARCHIVED = ["doc_id", "load_id", "source", "batch_id", "fetched_at", "body"]
 
-def write_archive(payloads: DataFrame, table: str, version: str) -> str:
-    """Write every body of ``payloads`` as one line under ``table``, grouped by source.
 
-    ``version`` names the archive version (a run id); writing the same version twice is
-    refused, and a new version replaces the previous one for readers.
-    """
-    folder = f"{table}/_versions/{version}"
-    write_fresh(payloads.select("source", "batch_id", "body"), folder, partition_by=["source", "batch_id"], fmt="text")
-    fs_create_marker(payloads.sparkSession, f"{table}/_committed/{version}")
-    return folder
+def write_archive(payloads: DataFrame, table: str) -> str:
+    """Make ``payloads`` the content of the archive ``table``, grouped by source; returns its folder."""
+    return publish(payloads.select(*ARCHIVED), table, ["source"])
 
 
 def read_archive(spark: SparkSession, table: str) -> DataFrame | None:
-    """(source, batch_id, body) of the current archive version, or None when there is none."""
-    folder = current_version(spark, table)
-    if folder is None:
-        return None
-    text = spark.read.option("basePath", folder).text(folder)
-    return text.select("source", F.col("batch_id").cast("long").alias("batch_id"), F.col("value").alias("body"))
-
-
-def replay_documents(spark: SparkSession, table: str) -> DataFrame | None:
-    """Archived bodies as payload rows for ingest (offline replay).
-
-    The archive keeps bodies, sources and batches only; each replayed document gets a
-    ``doc_id`` derived from its content, and no load or fetch time.
-    """
-    archived = read_archive(spark, table)
-    if archived is None:
-        return None
-    return archived.select(
-        F.xxhash64("source", "batch_id", "body").alias("doc_id"),
-        F.lit(None).cast("long").alias("load_id"),
-        "source",
-        "batch_id",
-        F.lit(None).cast("timestamp_ntz").alias("fetched_at"),
-        "body",
-    )
+    """The archived documents as payload rows, or None before the first archive."""
+    archived = read_current(spark, table)
+    return None if archived is None else archived.select(*ARCHIVED)
 
 
 def archive_stats(archived: DataFrame) -> DataFrame:

@@ -159,7 +159,7 @@ def replace_table(df: DataFrame, table: str, partition_by: list[str] | None = No
     instead of recomputing ``df``.
     """
     folder = publish(df, table, partition_by)
-    return df.sparkSession.read.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
 def write_json_record(df: DataFrame, table: str) -> str:

@@ -10,8 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airshed.sources.storage import fs_size
-
 READINGS_COLUMNS = ["load_id", "loaded_at", "station", "ts", "variable", "value"]
 
 
@@ -45,22 +43,13 @@ def payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "payloads")
 
 
-#: Below this many bytes a landed payload table is cheap to redistribute before parsing.
-SMALL_PAYLOAD_BYTES = 1 << 30
-
-
 def payload_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Payloads laid out for parsing: parsing costs per document, not per byte read.
+    """Payloads dealt evenly over ``spark.sql.shuffle.partitions`` tasks.
 
-    A small landed table can sit in one row group, which scans as a single task no matter
-    how the file is split.  Below ``SMALL_PAYLOAD_BYTES`` the documents are therefore
-    redistributed round-robin over the cluster's cores (a shuffle of little data);
-    larger tables already arrive in many splits and are read as they are.
+    Parsing costs per document, and a landed file can hold many documents in one row group,
+    which a single task would scan and parse.
     """
-    docs = payloads(spark, data_dir)
-    if fs_size(spark, table_path(data_dir, "payloads")) < SMALL_PAYLOAD_BYTES:
-        return docs.repartition(spark.sparkContext.defaultParallelism)
-    return docs
+    return payloads(spark, data_dir).repartition(int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
 
 
 def readings_by_source(air: DataFrame, weather: DataFrame) -> DataFrame:

@@ -38,8 +38,7 @@ def episode_stream(spark: SparkSession, readings: DataFrame, out: str, checkpoin
     status = DeltaTable(spark, f"{out}/episode_status")
 
     def on_step(state: DailyState, key: str) -> None:
-        last = state.daily.commits()[-1]
-        days = [r.day for r in state.daily.read().where(F.col(SEQ) == last.seq).select("day").distinct().collect()]
+        days = next(c for c in state.daily.commits() if c.key == key).note["days"]
         current = state.current()
         if current is None or not days:
             return
@@ -52,7 +51,10 @@ def episode_stream(spark: SparkSession, readings: DataFrame, out: str, checkpoin
     return insights.episode_ranges(episodes)
 
 
-def streaming_episode_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the long tables, keep daily figures and episode status, and return the episode ranges."""
-    out = new_run_dir(spark, "streaming_episode_sessions")
+def streaming_episode_sessions(spark: SparkSession, data_dir: str, state_root: str | None = None) -> DataFrame:
+    """Stream the long tables, keep daily figures and episode status, and return the episode ranges.
+
+    With a ``state_root``, a later call resumes where the last one stopped.
+    """
+    out = state_root or new_run_dir(spark, "streaming_episode_sessions")
     return episode_stream(spark, readings_stream(spark, data_dir, max_files=1), out, f"{out}/_checkpoint")

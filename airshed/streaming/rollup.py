@@ -23,16 +23,20 @@ def daily_stream(spark: SparkSession, readings: DataFrame, out: str, checkpoint:
     def handle(batch: DataFrame, epoch: int) -> None:
         air, weather = split_sources(batch)
         key = f"batch-{epoch}"
-        if state.apply(air, weather, key) and on_step is not None:
+        state.apply(air, weather, key)
+        if on_step is not None:  # also on a replay: the last run may have stopped before it
             on_step(state, key)
 
     run_until_caught_up(readings, handle, checkpoint)
     return state
 
 
-def streaming_daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the long tables into the daily state and return the daily table."""
-    out = new_run_dir(spark, "streaming_daily_rollup")
+def streaming_daily_rollup(spark: SparkSession, data_dir: str, state_root: str | None = None) -> DataFrame:
+    """Stream the long tables into the daily state and return the daily table.
+
+    With a ``state_root``, a later call resumes where the last one stopped.
+    """
+    out = state_root or new_run_dir(spark, "streaming_daily_rollup")
     state = daily_stream(spark, readings_stream(spark, data_dir, max_files=1), out, f"{out}/_checkpoint")
     current = state.current()
     return current if current is not None else spark.createDataFrame([], DAILY_SCHEMA)

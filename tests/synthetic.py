@@ -1,7 +1,7 @@
-"""Made-up API responses for three stations, shaped like the landed payloads.
+"""Made-up responses of a small station network, in the shape of the landed payloads.
 
-Everything here is invented for the tests: station names, levels and series are chosen
-so the expected daily figures can be worked out by hand.
+Levels swing through the day and are balanced over its 24 hours, so a day's mean is the
+level that the test asks for.
 """
 
 from __future__ import annotations
@@ -9,66 +9,31 @@ from __future__ import annotations
 import datetime as dt
 import json
 
-STATIONS = ["Alpha", "Beta", "Gamma"]
-
-
-def hours(start: dt.date, days: int) -> list[str]:
-    t0 = dt.datetime(start.year, start.month, start.day)
-    return [(t0 + dt.timedelta(hours=h)).strftime("%Y-%m-%dT%H:%M") for h in range(24 * days)]
-
-
-def air_item(start: dt.date, days: int, level: float, dust_share: float = 0.1) -> dict:
-    times = hours(start, days)
-    no2 = [3.0 if ((i // 24) % 7) in (5, 6) else 5.0 for i in range(len(times))]
-    return {
-        "latitude": 36.0,
-        "longitude": 10.0,
-        "hourly": {
-            "time": times,
-            "pm10": [level] * len(times),
-            "pm2_5": [0.4 * level] * len(times),
-            "nitrogen_dioxide": no2,
-            "ozone": [80.0] * len(times),
-            "dust": [level * dust_share] * len(times),
-            "european_aqi": [40] * len(times),
-        },
-    }
-
-
-def weather_item(start: dt.date, days: int) -> dict:
-    times = hours(start, days)
-    return {
-        "hourly": {
-            "time": times,
-            "temperature_2m": [25.0] * len(times),
-            "wind_speed_10m": [10.0] * len(times),
-            "precipitation": [0.0] * len(times),
-        }
-    }
-
-
-def station_rows(names=STATIONS, batch_id: int = 1) -> list[tuple]:
-    return [(i + 1, n, 36.0 - i, 10.0 - i, "test", batch_id, i) for i, n in enumerate(names)]
-
-
-STATION_SCHEMA = "station_id long, station string, lat double, lon double, note string, batch_id long, pos int"
 PAYLOAD_SCHEMA = "doc_id long, load_id long, source string, batch_id long, fetched_at timestamp_ntz, body string"
+STATION_SCHEMA = "station_id long, station string, lat double, lon double, note string, batch_id long, pos int"
+STATIONS = ["Alpha", "Beta", "Gamma"]
 
 
-def payload_rows(air_items: list[dict], weather_items: list[dict] | None, batch_id: int = 1) -> list[tuple]:
-    fetched = dt.datetime(2026, 1, 1, 6, 0)
-    rows = [(1, 1, "air", batch_id, fetched, json.dumps(air_items))]
-    if weather_items is not None:
-        rows.append((2, 1, "weather", batch_id, fetched, json.dumps(weather_items)))
-    return rows
+def series(first: dt.date, days: int, **day_means) -> dict:
+    """An ``hourly`` block; each variable's daily mean is a number or a function of the date."""
+    out = {"time": [], **{name: [] for name in day_means}}
+    for date in (first + dt.timedelta(n) for n in range(days)):
+        for hour in range(24):
+            out["time"].append(f"{date}T{hour:02}:00")
+            for name, mean in day_means.items():
+                level = mean(date) if callable(mean) else mean
+                out[name].append(level * (1 + (0.25 if hour % 2 else -0.25)))
+    return out
 
 
 def frames(spark, start: dt.date, days: int, levels: list[float], dust_share: float = 0.1, edit=None):
-    """(payloads, stations) DataFrames; ``edit`` may change the air items in place first."""
-    air = [air_item(start, days, lv, dust_share) for lv in levels]
+    """(payloads, stations) of one batch whose stations have these PM10 levels; ``edit`` may change the air items."""
+    traffic = lambda date: 5.0 if date.weekday() < 5 else 3.0
+    air = [{"hourly": series(start, days, pm10=x, pm2_5=0.4 * x, dust=dust_share * x, nitrogen_dioxide=traffic, ozone=64.0, european_aqi=40)} for x in levels]
+    weather = [{"hourly": series(start, days, temperature_2m=20.0, wind_speed_10m=8.0, precipitation=0)} for _ in levels]
     if edit:
         edit(air)
-    weather = [weather_item(start, days) for _ in levels]
-    payloads = spark.createDataFrame(payload_rows(air, weather), PAYLOAD_SCHEMA)
-    stations = spark.createDataFrame(station_rows(STATIONS[: len(levels)]), STATION_SCHEMA)
+    at = dt.datetime(2026, 1, 1, 6)
+    payloads = spark.createDataFrame([(i, 1, kind, 1, at, json.dumps(items)) for i, (kind, items) in enumerate([("air", air), ("weather", weather)], 1)], PAYLOAD_SCHEMA)
+    stations = spark.createDataFrame([(pos + 1, name, None, None, None, 1, pos) for pos, name in enumerate(STATIONS[: len(levels)])], STATION_SCHEMA)
     return payloads, stations
