@@ -15,6 +15,7 @@ borders.  A text shorter than a chunk has no cuts.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -31,6 +32,7 @@ CACHED = 300_000
 #: Model message with "normalizer: add_dummy_prefix false"; later fields override the model's own.
 NO_PREFIX = b"\x1a\x02\x18\x00"
 BLANK = "▁"
+WORD_BORDER = re.compile("(?<=[^ ]) ")
 
 
 class Pieces:
@@ -93,7 +95,17 @@ class Pieces:
         for start, end in before:  # a piece longer than the chunk
             if not first and end >= high and (start, end) in after:
                 out[before.index((start, end)), after[start, end]] = 0.0
-        for at in range(low, high):
+        # No piece crosses a border before a word, so all paths meet there: between the first
+        # and the last border of the chunk nothing depends on the states.
+        border = WORD_BORDER.search(text, low + 1, high) if self.words_apart else None
+        first_border = last_border = border.start() if border else high
+        if border:
+            last_border = text.rfind(" ", first_border, high)
+            while text[last_border - 1] == " ":
+                last_border -= 1
+        for at in (*range(low, first_border), *range(last_border, high)):
+            if at == last_border:
+                reached = {at: [(at, np.max([w for _, w in reached[first_border]], axis=0))]}
             here = reached.pop(at, ())
             for end in self.from_here(text, at) if here else ():
                 weights = [w for start, w in here if start == at or self.apart(text[start:at], text[at:end])]
