@@ -20,18 +20,18 @@ from pyspark.sql import functions as F
 from airshed.functions.calendar import day_of, parse_hour
 from airshed.presets import DEFAULT_NETWORK, Network
 
-def pivot_hours(air: DataFrame, weather: DataFrame, network: Network = DEFAULT_NETWORK) -> DataFrame:
-    """station, ts, day, one column per listed variable, and ``in_air``.
+def pivot_hours(air: DataFrame, weather: DataFrame, network: Network = DEFAULT_NETWORK, by: tuple[str, ...] = ()) -> DataFrame:
+    """station, ts, day, one column per listed variable, and ``in_air``; apart for every value of ``by``.
 
     Every (station, hour) present in either source appears once.  ``in_air`` is true when
     the hour has at least one air row (of any variable, null values included).
     """
     air_rows = air.select(
-        "station", F.lit(True).alias("is_air"), parse_hour("ts").alias("hour"), "variable", "value"
+        *by, "station", F.lit(True).alias("is_air"), parse_hour("ts").alias("hour"), "variable", "value"
     )
     weather_vars = list(network.weather_columns)
     weather_rows = weather.where(F.col("variable").isin(weather_vars)).select(
-        "station", F.lit(False).alias("is_air"), parse_hour("ts").alias("hour"), "variable", "value"
+        *by, "station", F.lit(False).alias("is_air"), parse_hour("ts").alias("hour"), "variable", "value"
     )
     rows = air_rows.unionByName(weather_rows)
     measures = [
@@ -42,7 +42,7 @@ def pivot_hours(air: DataFrame, weather: DataFrame, network: Network = DEFAULT_N
         for raw, name in network.weather_columns.items()
     ]
     return (
-        rows.groupBy("station", "hour")
+        rows.groupBy(*by, "station", "hour")
         .agg(F.max("is_air").alias("in_air"), *measures)
         .withColumnRenamed("hour", "ts")
         .withColumn("day", day_of("ts"))

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from airshed.operators.rollup import DAILY_SCHEMA
+from airshed.operators.staging import pivot_hours
 from airshed.plans.incremental import DailyState
 from airshed.sources.storage import new_run_dir
 from airshed.streaming.common import readings_stream, run_until_caught_up, split_sources
@@ -23,7 +24,7 @@ def daily_stream(spark: SparkSession, readings: DataFrame, out: str, checkpoint:
     def handle(batch: DataFrame, epoch: int) -> None:
         air, weather = split_sources(batch)
         key = f"batch-{epoch}"
-        state.apply(air, weather, key)
+        state.apply(pivot_hours(air, weather, state.network), key)
         if on_step is not None:  # also on a replay: the last run may have stopped before it
             on_step(state, key)
 

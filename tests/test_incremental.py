@@ -48,6 +48,17 @@ def test_incremental_refresh_equals_batch_and_resumes(spark, sf_small):
     assert _same(again, resumed)
 
 
+def test_compaction_changes_no_figure(spark, sf_small):
+    air, weather = tables.air_readings(spark, sf_small), tables.weather_readings(spark, sf_small)
+    root = _fresh(spark, "compacted")
+    compacted = refresh_by_load(spark, root, air, weather, compact_after=1)
+    state = DailyState(spark, root)
+    for table in (state.hours, state.daily):
+        assert any(c.kind == "base" for c in table.commits()) and len(table.live()) <= 2
+    ok, message = compare(compacted, duck_connection(sf_small), rollup.DAILY_ROLLUP_SQL)
+    assert ok, message
+
+
 def _loads(frame) -> list[int]:
     order = frame.groupBy("load_id").agg(F.max("loaded_at").alias("t")).orderBy("t", "load_id")
     return [r.load_id for r in order.collect()]
@@ -177,4 +188,5 @@ def test_resume_after_a_step_stopped_half_way(spark, sf_small):
     resumed = refresh_by_load(spark, root, air, weather)
     ok, message = compare(resumed, duck_connection(sf_small), rollup.DAILY_ROLLUP_SQL)
     assert ok, message
-    assert len(DailyState(spark, root).hours.commits()) == len(load_order(air, weather))
+    steps = [c for c in DailyState(spark, root).hours.commits() if c.kind == "delta"]
+    assert len(steps) == len(load_order(air, weather))
