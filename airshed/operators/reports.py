@@ -55,16 +55,12 @@ def geo_summary(dimension: DataFrame, summary: DataFrame) -> DataFrame:
 def dense_grid(daily: DataFrame, value: str = "pm10") -> DataFrame:
     """Every observed station against every observed day, null where there is no figure.
 
-    Each station expands the calendar span of the table (a generator, not a join), the
-    span is narrowed to days that occur in the table, and the figures are left-joined.
-    The output is stations x days by definition; nothing else grows quadratically.
+    Each station expands the days that occur in the table, one array bounded by the
+    calendar, and the figures are left-joined.  The output is stations x days by
+    definition; nothing else grows quadratically.
     """
-    span = daily.agg(F.min("day").alias("lo"), F.max("day").alias("hi"))
-    lo, hi = span.select("lo").scalar(), span.select("hi").scalar()
-    stations = daily.select("station").distinct()
-    # One row per calendar day at most: bounded by the calendar, not by the data.
-    days = daily.select("day").distinct()
-    grid = stations.select("station", F.explode(F.sequence(lo, hi)).alias("day")).join(F.broadcast(days), "day")
+    days = daily.agg(F.collect_set("day")).scalar()
+    grid = daily.select("station").distinct().select("station", F.explode(days).alias("day"))
     figures = daily.select("station", "day", F.col(value))
     return grid.join(figures, ["station", "day"], "left").select("station", "day", value)
 

@@ -3,7 +3,7 @@
 Every job reads the landed tables (``<name>.parquet`` under ``data_dir``), runs its
 operators on Spark and returns the result as a DataFrame.  Jobs whose result is a
 table of record publish it first, into a fresh run folder on shared storage, and
-return the published rows.
+return the published rows.  Reports that read a stage once write nothing.
 """
 
 from __future__ import annotations
@@ -55,33 +55,33 @@ def entity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enrich_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily rows of registered stations with the station note; other names drop out."""
-    run = Run(spark, data_dir, job="enrich_daily")
+    run = Run(spark, data_dir, store=False)
     return summary.enrich_daily(run.daily, run.dimension)
 
 
 def coverage_by_station(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per station: first and last day with figures, days present and calendar days missing."""
-    return summary.coverage_by_station(Run(spark, data_dir, job="coverage_by_station").daily)
+    return summary.coverage_by_station(Run(spark, data_dir, store=False).daily)
 
 
 def approx_coverage_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """First and last day, with sketch estimates of distinct days and stations (one pass)."""
-    return summary.approx_coverage_summary(Run(spark, data_dir, job="approx_coverage_summary").daily)
+    return summary.approx_coverage_summary(Run(spark, data_dir, store=False).daily)
 
 
 def station_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per station and calendar month: mean levels and days above the PM10 limit."""
-    return summary.station_monthly_summary(Run(spark, data_dir, job="station_monthly_summary").daily)
+    return summary.station_monthly_summary(Run(spark, data_dir, store=False).daily)
 
 
 def diurnal_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean levels by station, hour of day and weekend flag."""
-    return summary.diurnal_profile(Run(spark, data_dir, job="diurnal_profile").staged)
+    return summary.diurnal_profile(Run(spark, data_dir, store=False).staged)
 
 
 def completeness_by_station(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per station: share of staged hours with a PM2.5 value, and whether it reaches 90%."""
-    return summary.completeness_by_station(Run(spark, data_dir, job="completeness_by_station").staged)
+    return summary.completeness_by_station(Run(spark, data_dir, store=False).staged)
 
 
 # --- insights ---------------------------------------------------------------------------------
@@ -94,7 +94,7 @@ def weekday_weekend_contrast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weekday_weekend_all_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekday and weekend means and their ratio for every daily measure of every station."""
-    return insights.weekday_weekend_all_measures(Run(spark, data_dir, job="weekday_weekend_all_measures").daily)
+    return insights.weekday_weekend_all_measures(Run(spark, data_dir, store=False).daily)
 
 
 def episode_days(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,12 +120,12 @@ def station_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def episode_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dust episode days merged into date ranges, one quiet day bridged."""
-    return insights.episode_ranges(Run(spark, data_dir, job="episode_ranges").episodes)
+    return insights.episode_ranges(Run(spark, data_dir, store=False).episodes)
 
 
 def episode_ranges_with_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each merged dust episode with its length and its peak day, value and station."""
-    return insights.episode_ranges_with_peaks(Run(spark, data_dir, job="episode_ranges_with_peaks").episodes)
+    return insights.episode_ranges_with_peaks(Run(spark, data_dir, store=False).episodes)
 
 
 def episode_weather(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,27 +136,27 @@ def episode_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_network_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day: stations reporting and above the PM10 limit, peak and mean PM10, dust share."""
-    return insights.daily_network_stats(Run(spark, data_dir, job="daily_network_stats").daily)
+    return insights.daily_network_stats(Run(spark, data_dir, store=False).daily)
 
 
 def exceedance_runs_by_station(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per station, runs of days above the PM10 limit merged with the episode gap rule."""
-    return insights.exceedance_runs_by_station(Run(spark, data_dir, job="exceedance_runs_by_station").daily)
+    return insights.exceedance_runs_by_station(Run(spark, data_dir, store=False).daily)
 
 
 def measure_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson correlation of daily dust and PM10 over all station-days."""
-    return insights.measure_correlation(Run(spark, data_dir, job="measure_correlation").daily)
+    return insights.measure_correlation(Run(spark, data_dir, store=False).daily)
 
 
 def measure_correlation_by_station(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per station, the Pearson correlation of daily dust and PM10."""
-    return insights.measure_correlation_by_station(Run(spark, data_dir, job="measure_correlation_by_station").daily)
+    return insights.measure_correlation_by_station(Run(spark, data_dir, store=False).daily)
 
 
 def worst_three_days_per_station(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three highest daily PM10 days of every station."""
-    return insights.worst_days_per_station(Run(spark, data_dir, job="worst_three_days_per_station").daily, k=3)
+    return insights.worst_days_per_station(Run(spark, data_dir, store=False).daily, k=3)
 
 
 # --- chart datasets and headline ------------------------------------------------------------
@@ -201,7 +201,7 @@ def worst_entity(spark: SparkSession, data_dir: str, k: int = 1) -> DataFrame:
 
 def station_no2_lookup(spark: SparkSession, data_dir: str, station: str = DEFAULT_FOCUS_STATION) -> DataFrame:
     """Weekday and weekend NO2 of one named station; no rows when it is absent."""
-    return reports.station_lookup(Run(spark, data_dir, job="station_no2_lookup").contrast, station)
+    return reports.station_lookup(Run(spark, data_dir, store=False).contrast, station)
 
 
 def _headline(run: Run, focus_station: str) -> DataFrame:
@@ -264,27 +264,27 @@ def check_weather_coverage(spark: SparkSession, data_dir: str, expected: int | N
 
 def check_unique_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Error check: a station and hour repeated in the staged table."""
-    return quality.check_unique_key(Run(spark, data_dir, job="check_unique_key").staged)
+    return quality.check_unique_key(Run(spark, data_dir, store=False).staged)
 
 
 def check_value_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Error check: staged pollutant values outside their plausible range."""
-    return quality.check_value_range(Run(spark, data_dir, job="check_value_range").staged)
+    return quality.check_value_range(Run(spark, data_dir, store=False).staged)
 
 
 def check_column_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Warning check: staged hours where PM2.5 exceeds PM10 by more than one unit."""
-    return quality.check_column_order(Run(spark, data_dir, job="check_column_order").staged)
+    return quality.check_column_order(Run(spark, data_dir, store=False).staged)
 
 
 def check_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Error check: stations with under 90% of staged hours carrying PM2.5."""
-    return quality.check_completeness(Run(spark, data_dir, job="check_completeness").staged)
+    return quality.check_completeness(Run(spark, data_dir, store=False).staged)
 
 
 def check_freshness(spark: SparkSession, data_dir: str, today: date = DEFAULT_TODAY) -> DataFrame:
     """Error check: the newest staged day is more than three days before ``today``."""
-    return quality.check_freshness(Run(spark, data_dir, job="check_freshness").staged, today)
+    return quality.check_freshness(Run(spark, data_dir, store=False).staged, today)
 
 
 def check_full_days(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -409,6 +409,12 @@ def forecast_skill(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.forecast_skill(ingest.flatten_documents(checked, stations))
 
 
+def history_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a replay of the landed responses would add to the stored history, change in it, or lack."""
+    checked, stations = _checked_payloads(spark, data_dir)
+    return history.history_reconciliation(ingest.flatten_documents(checked, stations), latest_readings(spark, data_dir))
+
+
 def unreadable_readings_report(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Count readings whose time or value cannot be read, and keep them with the reason.
 

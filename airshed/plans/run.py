@@ -2,9 +2,9 @@
 
 :class:`Run` reads each landed table once, builds the shared stages on demand and
 publishes the ones that many consumers read (staging, daily) into the run's own folder,
-so later stages read files instead of recomputing the raw aggregation.  Stages that a
-single consumer reads stay inside that consumer's plan, where Catalyst can prune and
-push filters through them.
+so later stages read files instead of recomputing the raw aggregation.  A report that reads
+a stage once takes a run with ``store=False``: its stages stay inside the report's plan,
+where Catalyst can prune columns and push filters through them.
 """
 
 from __future__ import annotations
@@ -35,12 +35,14 @@ class Run:
         weather: DataFrame | None = None,
         stations: DataFrame | None = None,
         job: str = "refresh",
+        store: bool = True,
     ):
         self.spark = spark
         self.data_dir = data_dir
         self.out = out or new_run_dir(spark, job)
         self.network = network
         self.today = today
+        self.store = store
         self._air, self._weather, self._stations = air, weather, stations
 
     # --- landed tables -----------------------------------------------------------
@@ -71,7 +73,7 @@ class Run:
         return f"{self.out}/{name}"
 
     def publish(self, df: DataFrame, name: str) -> DataFrame:
-        return replace_table(df, self.table(name))
+        return replace_table(df, self.table(name)) if self.store else df
 
     @cached_property
     def dimension(self) -> DataFrame:
