@@ -46,12 +46,15 @@ def test_only_whole_json_bodies_are_valid(spark):
         1: (f"[{item}]", None, 1), 2: (item, None, 1), 3: (f"[{item}] trailing", "unparseable", None), 4: (f"[{item}][{item}]", "unparseable", None),
         5: (item.replace('"', "'"), "unparseable", None), 6: ("[5]", "missing_hourly", 1), 7: ("5", "missing_hourly", 1), 8: ("[5, 6]", "item_count", 2),
         9: (f"[{item}", "unparseable", None), 10: ("", "unparseable", None), 11: (item.replace("[1]", "[NaN]"), "unparseable", None), 12: (f"[{item}],", "unparseable", None),
+        13: (f"[{item.replace('[1]', '1')}]", "array_length", 1), 14: (item.replace('["2026-01-01T00:00"]', "7"), "missing_hourly", 1),
     }
     at = dt.datetime(2026, 1, 1)
     payloads = spark.createDataFrame([(i, 1, "air", 1, at, body) for i, (body, _, _) in bodies.items()], syn.PAYLOAD_SCHEMA)
     stations = spark.createDataFrame([(1, "Alpha", None, None, None, 1, 0)], syn.STATION_SCHEMA)
     checked = ingest.validate_documents(ingest.parse_documents(payloads), stations)
     assert {r.doc_id: (r.reason, r["items"]) for r in ingest.payload_validation_report(checked).collect()} == {i: x[1:] for i, x in bodies.items()}
+    named = ingest.validate_array_lengths(checked, stations).where("variable IS NOT NULL").collect()
+    assert [tuple(r) for r in named] == [(13, "Alpha", "pm10", None, 1)]
 
 
 def test_an_outage_blocks_publication_instead_of_raising(spark, tmp_path):
