@@ -49,3 +49,26 @@ def mix(x: np.ndarray) -> np.ndarray:
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
     x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
     return x ^ (x >> np.uint64(31))
+
+
+def runs(batches: Iterator[pa.RecordBatch], keys: int = 1) -> Iterator[tuple[tuple, pa.RecordBatch]]:
+    """(values of the first ``keys`` columns, rows) for stretches of rows that are equal in them."""
+    for batch in batches:
+        columns = [batch.column(k) for k in range(keys)]
+        changes = [np.asarray(pc.not_equal(c.slice(1), c.slice(0, len(c) - 1))) for c in columns] if batch.num_rows else []
+        edges = [0, *(np.flatnonzero(np.any(changes, axis=0)) + 1).tolist(), batch.num_rows] if batch.num_rows else []
+        for low, high in zip(edges[:-1], edges[1:], strict=True):
+            yield tuple(c[low].as_py() for c in columns), batch.slice(low, high - low)
+
+
+def grouped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows of each value of the first column, which the batches are sorted by."""
+    held, value = [], None
+    for key, rows in runs(batches):
+        if held and key != value:
+            yield pa.Table.from_batches(held).combine_chunks()
+            held = []
+        held.append(rows)
+        value = key
+    if held:
+        yield pa.Table.from_batches(held).combine_chunks()
