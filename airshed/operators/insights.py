@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airshed.functions import sqltext as sq
-from airshed.functions.exact import UNIT, as_units, exact_mean_rounded, exact_ratio, exact_sum, round_quotient
+from airshed.functions.exact import Total, exact_ratio, round_value, total
 from airshed.functions.ordering import extreme_with_tiebreak, number_rows
 from airshed.functions.stats import pair_count, pearson
 from airshed.operators.rollup import DAILY_ROLLUP_CTE
@@ -15,35 +15,17 @@ from airshed.presets import EPISODE_MAX_GAP_DAYS, EPISODE_MIN_SHARE, EPISODE_MIN
 DAILY_MEASURE_COLUMNS = ["pm2_5", "pm10", "no2", "o3_max", "dust", "temp_c", "wind_max_kmh", "rain_mm"]
 
 
-def _side_sums(measure: str, weekend: bool):
-    side = F.col("weekend") if weekend else ~F.col("weekend")
-    kept = F.when(side, as_units(measure))
-    return F.sum(kept), F.count(kept)
-
-
-def _contrast_columns(sw, nw, se, ne, digits: int = 1):
-    """weekday, weekend, ratio from exact sums and counts of each side."""
-    weekday = round_quotient(sw, nw * F.lit(UNIT), digits)
-    weekend = round_quotient(se, ne * F.lit(UNIT), digits)
-    # (sw / nw) / (se / ne) without rounding either mean first; null if a side is empty or 0.
-    ratio = F.when((nw > 0) & (ne > 0), round_quotient(sw * ne, se * nw, 2))
-    return weekday, weekend, ratio
+def _weekday_weekend(daily: DataFrame, keys: list[str], measure: str, names: tuple[str, str]) -> DataFrame:
+    """Per group the mean of ``measure`` on weekdays and on weekends, and the ratio of the unrounded means."""
+    sides = [total(F.when(side, F.col(measure))) for side in (~F.col("weekend"), F.col("weekend"))]
+    sums = daily.groupBy(*keys).agg(*sides[0].columns("_weekday"), *sides[1].columns("_weekend"))
+    weekday, weekend = Total.of("_weekday"), Total.of("_weekend")
+    return sums.select(*keys, weekday.mean().alias(names[0]), weekend.mean().alias(names[1]), weekday.mean_ratio(weekend).alias("ratio"))
 
 
 def weekday_weekend_contrast(daily: DataFrame, measure: str = "no2") -> DataFrame:
     """Per station: mean daily ``measure`` on weekdays and on weekends, and their ratio."""
-    sw, nw = _side_sums(measure, weekend=False)
-    se, ne = _side_sums(measure, weekend=True)
-    agg = daily.groupBy("station").agg(
-        sw.alias("_sw"), nw.alias("_nw"), se.alias("_se"), ne.alias("_ne")
-    )
-    weekday, weekend, ratio = _contrast_columns(F.col("_sw"), F.col("_nw"), F.col("_se"), F.col("_ne"))
-    return agg.select(
-        "station",
-        weekday.alias(f"{measure}_weekday"),
-        weekend.alias(f"{measure}_weekend"),
-        ratio.alias("ratio"),
-    )
+    return _weekday_weekend(daily, ["station"], measure, (f"{measure}_weekday", f"{measure}_weekend"))
 
 
 def weekday_weekend_all_measures(daily: DataFrame, measures: list[str] | None = None) -> DataFrame:
@@ -52,41 +34,31 @@ def weekday_weekend_all_measures(daily: DataFrame, measures: list[str] | None =
     The daily rows are unpivoted to (station, weekend, measure, value) and aggregated in
     one pass, so adding measures adds rows, not aggregates.
     """
-    measures = measures or DAILY_MEASURE_COLUMNS
-    long = daily.select(
-        "station", "weekend",
-        F.explode(F.array(*[
-            F.struct(F.lit(m).alias("measure"), as_units(m).alias("v")) for m in measures
-        ])).alias("m"),
-    ).select("station", "weekend", "m.measure", "m.v")
-    agg = long.groupBy("station", "measure").agg(
-        F.sum(F.when(~F.col("weekend"), F.col("v"))).alias("_sw"),
-        F.count(F.when(~F.col("weekend"), F.col("v"))).alias("_nw"),
-        F.sum(F.when(F.col("weekend"), F.col("v"))).alias("_se"),
-        F.count(F.when(F.col("weekend"), F.col("v"))).alias("_ne"),
-    )
-    weekday, weekend, ratio = _contrast_columns(F.col("_sw"), F.col("_nw"), F.col("_se"), F.col("_ne"))
-    return agg.select("station", "measure", weekday.alias("weekday"), weekend.alias("weekend"), ratio.alias("ratio"))
+    figures = F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).alias("value")) for m in measures or DAILY_MEASURE_COLUMNS])
+    long = daily.select("station", "weekend", F.inline(figures))
+    return _weekday_weekend(long, ["station", "measure"], "value", ("weekday", "weekend"))
 
 
 def _network_day_aggregates():
     qualifies = F.col("pm10").isNotNull() & (F.col("pm10") != 0) & F.col("dust").isNotNull()
     ratio = F.when(qualifies, exact_ratio("dust", "pm10"))
+    near = F.when(qualifies, F.try_divide("dust", "pm10"))
     return [
         F.count(F.lit(1)).cast("long").alias("stations"),
         F.count_if(F.col("pm10_over_who")).cast("long").alias("stations_over_who"),
         extreme_with_tiebreak(F.col("pm10"), F.col("station")).alias("_worst"),
-        F.sum(ratio).alias("_share_sum"),
-        F.count(ratio).alias("_share_n"),
-        exact_sum("pm10").alias("_pm10_sum"),
-        F.count("pm10").alias("_pm10_n"),
+        # Null if a ratio is missing because a figure is too large for it.
+        F.when(F.count(ratio) == F.count(near), F.sum(ratio)).alias("_share_sum"),
+        F.sum(near).alias("_share_near"),
+        F.count(near).alias("_share_n"),
+        *total("pm10").columns("_pm10"),
     ]
 
 
 def _share_pct():
     # The per-station ratios carry 20 places; Spark rounds decimals half away from zero.
-    pct = F.col("_share_sum") * F.lit(100) / F.col("_share_n").cast("decimal(20,0)")
-    return F.when(F.col("_share_n") > 0, F.round(pct, 0).cast("double"))
+    pct = F.try_divide(F.col("_share_sum") * F.lit(100), F.col("_share_n").cast("decimal(20,0)"))
+    return F.coalesce(F.round(pct, 0).cast("double"), round_value(F.try_divide(100 * F.col("_share_near"), "_share_n"), 0))
 
 
 def daily_network_stats(daily: DataFrame) -> DataFrame:
@@ -96,13 +68,14 @@ def daily_network_stats(daily: DataFrame) -> DataFrame:
     return agg.select(
         "day", "stations", "stations_over_who",
         F.col("_worst.v").alias("max_pm10"),
-        round_quotient(F.col("_pm10_sum"), F.col("_pm10_n") * F.lit(UNIT), 1).alias("mean_pm10"),
+        Total.of("_pm10").mean().alias("mean_pm10"),
         _share_pct().alias("dust_share_pct"),
     )
 
 
 def _episode_test(min_stations: int, min_share: float):
-    share_above = F.col("_share_sum") > F.lit(min_share).cast("decimal(10,6)") * F.col("_share_n")
+    exact = F.col("_share_sum") > F.lit(min_share).cast("decimal(10,6)") * F.col("_share_n")
+    share_above = F.coalesce(exact, F.col("_share_near") > min_share * F.col("_share_n"))
     return (F.col("stations_over_who") >= min_stations) & (F.col("_share_n") > 0) & share_above
 
 
@@ -208,9 +181,9 @@ def exceedance_runs_by_station(daily: DataFrame, max_gap: int = EPISODE_MAX_GAP_
 def episode_weather(episodes: DataFrame, daily: DataFrame) -> DataFrame:
     """Network weather on each episode day: mean temperature, mean peak wind, mean rain."""
     weather = daily.groupBy("day").agg(
-        exact_mean_rounded("temp_c", 1).alias("temp_c"),
-        exact_mean_rounded("wind_max_kmh", 1).alias("wind_max_kmh"),
-        exact_mean_rounded("rain_mm", 1).alias("rain_mm"),
+        total("temp_c").mean().alias("temp_c"),
+        total("wind_max_kmh").mean().alias("wind_max_kmh"),
+        total("rain_mm").mean().alias("rain_mm"),
     )
     return episodes.select("day", "stations_over_who", "dust_share_pct").join(weather, "day", "left")
 

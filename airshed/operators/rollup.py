@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from airshed.functions import sqltext as sq
 from airshed.functions.calendar import is_weekend
-from airshed.functions.exact import exact_mean_above, exact_mean_rounded, exact_sum_rounded, round_exact
+from airshed.functions.exact import round_value, total
 from airshed.operators.staging import HOURLY_STAGING_CTE
 from airshed.presets import DEFAULT_NETWORK, Network
 
@@ -28,11 +28,11 @@ DAILY_COLUMNS = [
 
 def _measure(out: str, src: str, stat: str):
     if stat == "mean":
-        return exact_mean_rounded(src, 1).alias(out)
+        return total(src).mean().alias(out)
     if stat == "max":
-        return round_exact(F.max(src), 1).alias(out)
+        return round_value(F.max(src)).alias(out)
     if stat == "sum":
-        return exact_sum_rounded(src, 1).alias(out)
+        return total(src).rounded().alias(out)
     raise ValueError(f"unknown daily statistic {stat!r} for {out}")
 
 
@@ -41,7 +41,7 @@ def daily_rollup(staged: DataFrame, network: Network = DEFAULT_NETWORK, count_co
     exceedance flags and the weekend flag."""
     aggs = [F.count(count_column).cast("long").alias("hours")]
     aggs += [_measure(out, src, stat) for out, src, stat in network.daily_measures]
-    aggs += [exact_mean_above(src, limit).alias(flag) for flag, src, limit in network.daily_limits]
+    aggs += [total(src).mean_above(limit).alias(flag) for flag, src, limit in network.daily_limits]
     flags = [flag for flag, _, _ in network.daily_limits]
     measures = [out for out, _, _ in network.daily_measures]
     return (

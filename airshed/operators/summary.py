@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from airshed.functions import sqltext as sq
 from airshed.functions.calendar import is_weekend, month_start
-from airshed.functions.exact import exact_mean_key, exact_mean_rounded, exact_sum, round_quotient
+from airshed.functions.exact import round_quotient, total
 from airshed.functions.ordering import extreme_with_tiebreak, rank_desc
 from airshed.operators.dimension import VALID_DIMENSION_CTE
 from airshed.operators.rollup import DAILY_ROLLUP_CTE
@@ -47,13 +47,13 @@ def entity_summary(daily: DataFrame, dimension: DataFrame) -> DataFrame:
     worst = extreme_with_tiebreak(F.col("pm10"), F.col("day"))
     grouped = joined.groupBy("station", "note").agg(
         F.count(F.lit(1)).cast("long").alias("days"),
-        exact_mean_rounded("pm2_5", 1).alias("pm2_5_avg"),
-        exact_mean_rounded("pm10", 1).alias("pm10_avg"),
-        exact_mean_rounded("no2", 1).alias("no2_avg"),
+        total("pm2_5").mean().alias("pm2_5_avg"),
+        total("pm10").mean().alias("pm10_avg"),
+        total("no2").mean().alias("no2_avg"),
         _flag_days("pm2_5_over_who").alias("days_pm2_5_over_who"),
         _flag_days("pm10_over_who").alias("days_pm10_over_who"),
         worst.alias("_worst"),
-        exact_mean_key(exact_sum("pm2_5"), F.count("pm2_5")).alias("_pm2_5_mean"),
+        total("pm2_5").mean_key().alias("_pm2_5_mean"),
     )
     shaped = grouped.select(
         "station", "note", "days", "pm2_5_avg", "pm10_avg", "no2_avg",
@@ -107,9 +107,9 @@ def station_monthly_summary(daily: DataFrame) -> DataFrame:
     """Per station and calendar month: mean levels and days above the PM10 limit."""
     return daily.groupBy("station", month_start("day").alias("month")).agg(
         F.count(F.lit(1)).cast("long").alias("days"),
-        exact_mean_rounded("pm2_5", 1).alias("pm2_5_avg"),
-        exact_mean_rounded("pm10", 1).alias("pm10_avg"),
-        exact_mean_rounded("no2", 1).alias("no2_avg"),
+        total("pm2_5").mean().alias("pm2_5_avg"),
+        total("pm10").mean().alias("pm10_avg"),
+        total("no2").mean().alias("no2_avg"),
         _flag_days("pm10_over_who").alias("days_pm10_over_who"),
     ).withColumn(
         "pct_days_pm10_over_who", _share_pct(F.col("days_pm10_over_who"), F.col("days"))
@@ -141,7 +141,7 @@ def diurnal_profile(staged: DataFrame, measures: tuple[str, ...] = ("pm2_5", "pm
     keyed = staged.select("station", F.hour("ts").alias("hour"), is_weekend("day").alias("weekend"), *measures)
     return keyed.groupBy("station", "hour", "weekend").agg(
         F.count(F.lit(1)).cast("long").alias("hours"),
-        *[exact_mean_rounded(m, 1).alias(m) for m in measures],
+        *[total(m).mean().alias(m) for m in measures],
     )
 
 

@@ -10,7 +10,7 @@ from fractions import Fraction
 from pyspark.sql import functions as F
 
 from airshed.functions.calendar import is_weekend
-from airshed.functions.exact import exact_mean_above, exact_mean_rounded, round_quotient
+from airshed.functions.exact import round_quotient, total
 from airshed.functions.ordering import number_rows, rank_desc
 from airshed.functions.stats import pearson
 from airshed.operators.insights import merge_day_ranges
@@ -39,7 +39,7 @@ def test_exact_mean_ties_and_flags(spark):
     # A mean of 15.05 is a tie that floating-point sums can push either way; 15.04 rounds down but is above 15.
     rows = [("a", 15.1), ("a", 15.0), ("b", 15.04), ("c", None), ("d", 0.25), ("d", 0.1), ("e", -0.05)]
     df = spark.createDataFrame(rows, "k string, v double")
-    out = {r.k: r for r in df.groupBy("k").agg(exact_mean_rounded("v").alias("m"), exact_mean_above("v", 15.0).alias("f")).collect()}
+    out = {r.k: r for r in df.groupBy("k").agg(total("v").mean().alias("m"), total("v").mean_above(15.0).alias("f")).collect()}
     assert out["a"].m == 15.1 and out["a"].f is True
     assert out["b"].m == 15.0 and out["b"].f is True
     assert out["c"].m is None and out["c"].f is None
@@ -49,6 +49,19 @@ def test_exact_mean_ties_and_flags(spark):
     assert out["d"].m == expected
 
 
+def test_values_are_never_cut(spark):
+    # Made-up fill values, and readings with more than nine decimals.
+    cases = {"big": [1e9, 3e9], "long": [0.04999999999], "above": [15.0000000004], "mixed": [1e12, 0.5], "million": [4194303.4, 0.3], "not": [float("nan"), 1.0], "huge": [1e300]}
+    df = spark.createDataFrame([(k, v) for k, values in cases.items() for v in values], "k string, v double")
+    figures = df.groupBy("k").agg(total("v").mean().alias("m"), total("v").mean_above(15.0).alias("f"), total("v").rounded().alias("s"), total("v").mean_key().alias("key"))
+    out = {r.k: r for r in figures.collect()}
+    assert (out["big"].m, out["big"].s, out["big"].f) == (2e9, 4e9, True)
+    assert (out["long"].m, out["above"].f, out["above"].m) == (0.0, True, 15.0)
+    assert (out["mixed"].s, out["million"].s, out["huge"].m) == (1000000000000.5, 4194303.7, 1e300)
+    assert out["not"].m != out["not"].m
+    assert out["big"].key > out["million"].key > out["above"].key
+
+
 def test_number_rows_is_a_total_order(spark):
     rng = random.Random(3)
     data = [(rng.choice(["x", "y", "z", None]), i, rng.random()) for i in range(2000)]
