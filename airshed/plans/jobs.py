@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airshed.operators import dimension as dim_ops
-from airshed.operators import history, ingest, insights, quality, reports, summary, trends, unreadable
+from airshed.operators import anomalies, history, ingest, insights, nearest, quality, reports, summary, trends, unreadable
 from airshed.plans.run import Run
 from airshed.presets import DEFAULT_FOCUS_STATION, DEFAULT_TODAY
 from airshed.sources import archive, tables
@@ -430,3 +430,32 @@ def unreadable_readings_report(spark: SparkSession, data_dir: str, strict: bool
     if strict and (found := bad.first()):
         raise ValueError(f"load {found.load_id} of {found.table_name} has an unreadable {found.reason}: {found.ts!r}, {found.value!r}")
     return unreadable.unreadable_report(marked)
+
+
+# --- neighbours and anomalies ----------------------------------------------------------------------
+
+
+def weather_from_nearest_hour(spark: SparkSession, data_dir: str, hours: int = 3) -> DataFrame:
+    """Staged air hours with the weather nearest in time, at most ``hours`` away."""
+    return nearest.weather_from_nearest_hour(tables.air_readings(spark, data_dir), tables.weather_readings(spark, data_dir), hours)
+
+
+def neighbour_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily PM10 of every station beside an estimate from its three nearest neighbours."""
+    run = Run(spark, data_dir, job="neighbour_estimates")
+    return nearest.neighbour_estimates(run.daily, run.dimension)
+
+
+def unusual_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly values that are unusual for their own station."""
+    return anomalies.unusual_readings(Run(spark, data_dir, job="unusual_readings").staged)
+
+
+def sensor_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The day on which each station's PM10 level shifts most against the network."""
+    return anomalies.level_shifts(daily_history(spark, data_dir))
+
+
+def dust_pm10_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correlation of dust with the PM10 of up to a day earlier or later, per station and delay."""
+    return anomalies.measure_delays(Run(spark, data_dir, store=False).staged)
