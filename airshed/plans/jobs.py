@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airshed.operators import dimension as dim_ops
-from airshed.operators import anomalies, history, ingest, insights, nearest, quality, reports, summary, trends, unreadable
+from airshed.operators import anomalies, history, ingest, insights, nearest, quality, repair, reports, summary, trends, unreadable
+from airshed.plans.incremental import readings_upsert
 from airshed.plans.run import Run
 from airshed.presets import DEFAULT_FOCUS_STATION, DEFAULT_TODAY
 from airshed.sources import archive, tables
@@ -396,11 +397,14 @@ def duplicate_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.duplicate_payloads(tables.payloads(spark, data_dir))
 
 
-def raw_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive every body by source, read the archive back and report what it holds."""
-    folder = new_run_dir(spark, "raw_archive")
-    archive.write_archive(tables.payloads(spark, data_dir), f"{folder}/archive")
-    return archive.archive_stats(archive.read_archive(spark, f"{folder}/archive"))
+def raw_archive(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Archive every body by source, read the archive back and report what it holds.
+
+    An archive that is already in ``folder`` is replaced as a whole.
+    """
+    folder = folder or f"{new_run_dir(spark, 'raw_archive')}/archive"
+    archive.write_archive(tables.payloads(spark, data_dir), folder)
+    return archive.archive_stats(archive.read_archive(spark, folder))
 
 
 def forecast_skill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -459,3 +463,24 @@ def sensor_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
 def dust_pm10_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlation of dust with the PM10 of up to a day earlier or later, per station and delay."""
     return anomalies.measure_delays(Run(spark, data_dir, store=False).staged)
+
+
+# --- repair ------------------------------------------------------------------------------------------
+
+
+def orphan_readings_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish both long tables with station ids, misspelt names matched; return what became of each orphan name.
+
+    Readings that match no station, or several, are kept apart with the reason.
+    """
+    run = Run(spark, data_dir, job="orphan_readings_repair")
+    matches = run.publish(repair.match_orphans(run.readings, run.stations), "orphan_names")
+    marked = repair.with_station_id(run.readings, run.stations, matches)
+    publish(marked.where("station_id IS NOT NULL").drop("reason"), run.table("readings"), ["source"])
+    publish(marked.where("station_id IS NULL"), run.table("readings_quarantine"), ["source"])
+    return matches
+
+
+def refetch_plan(spark: SparkSession, data_dir: str, today: date = DEFAULT_TODAY) -> DataFrame:
+    """Request batches and days to fetch again before the data source stops serving them."""
+    return repair.refetch_plan(readings_upsert(spark, data_dir), tables.stations(spark, data_dir), today)

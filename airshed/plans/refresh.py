@@ -69,8 +69,7 @@ def refresh_from_payloads(
     target = run.expected_stations if expected is None else expected
     report = run.publish(quality.standard_report(air, weather, run.staged, run.daily, target, today), "quality_report")
     gate = quality.quality_gate(report).first()
-    staged_rows = run.staged.limit(1).count()
-    if gate.publishable and staged_rows > 0:
+    if gate.publishable:
         publish_outputs(run, published, focus_station)
     return report
 

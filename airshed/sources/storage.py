@@ -18,6 +18,7 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 OUTPUT_SETTING = "airshed.output.dir"
 _VERSIONS = "_versions"
@@ -136,7 +137,8 @@ def publish(df: DataFrame, table: str, partition_by: list[str] | None = None, no
     version = f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:12]}"
     folder = f"{table}/{_VERSIONS}/{version}"
     write_fresh(df, folder, partition_by)
-    fs_create_marker(spark, f"{table}/{_COMMITTED}/{version}", json.dumps(note or {}))
+    # Stated, because a version without rows may hold no file to infer it from.
+    fs_create_marker(spark, f"{table}/{_COMMITTED}/{version}", json.dumps({**(note or {}), "schema": df.schema.json()}))
     return folder
 
 
@@ -149,7 +151,11 @@ def current_version(spark: SparkSession, table: str) -> str | None:
 def read_current(spark: SparkSession, table: str, fmt: str = "parquet") -> DataFrame | None:
     """The newest committed version of ``table``, or None before the first commit."""
     folder = current_version(spark, table)
-    return spark.read.format(fmt).load(folder) if folder else None
+    if not folder:
+        return None
+    note = json.loads(fs_read_small(spark, f"{table}/{_COMMITTED}/{folder.rsplit('/', 1)[1]}") or "{}")
+    reader = spark.read.format(fmt)
+    return (reader.schema(StructType.fromJson(json.loads(note["schema"]))) if "schema" in note else reader).load(folder)
 
 
 def replace_table(df: DataFrame, table: str, partition_by: list[str] | None = None) -> DataFrame:

@@ -44,12 +44,14 @@ def payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def payload_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Payloads dealt evenly over ``spark.sql.shuffle.partitions`` tasks.
+    """Payloads to be parsed where they are read.
 
-    Parsing costs per document, and a landed file can hold many documents in one row group,
-    which a single task would scan and parse.
+    Parsing costs per document.  Only when the landed files give fewer tasks than there are cores
+    (few files, or few row groups in them) are the documents dealt out first.
     """
-    return payloads(spark, data_dir).repartition(int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
+    documents = payloads(spark, data_dir)
+    cores = spark.sparkContext.defaultParallelism
+    return documents if documents.rdd.getNumPartitions() >= cores else documents.repartition(cores)
 
 
 def readings_by_source(air: DataFrame, weather: DataFrame) -> DataFrame:

@@ -107,7 +107,11 @@ def test_upsert_keeps_latest_version_and_is_idempotent(spark, sf_small):
     root = f"{_fresh(spark, 'upsert')}/history"
     seed = tables.readings_by_source(tables.air_readings(spark, sf_small), tables.weather_readings(spark, sf_small))
     table = DeltaTable(spark, root)
-    incremental.initialise_history(table, seed)
+    loads = sorted(r.load_id for r in seed.select("load_id").distinct().collect())
+    incremental.merge_loads(table, seed.where(F.col("load_id") <= loads[len(loads) // 2]))
+    incremental.merge_loads(table, seed)  # what has landed since
+    incremental.merge_loads(table, seed)
+    assert len(table.commits()) == 2
     payloads, stations = tables.payloads(spark, sf_small), tables.stations(spark, sf_small)
     merged = incremental.upsert_payloads(spark, root, payloads, stations)
     commits = len(table.commits())
@@ -129,6 +133,13 @@ def test_upsert_keeps_latest_version_and_is_idempotent(spark, sf_small):
     pd.testing.assert_frame_equal(e.astype(str), g.astype(str))
 
 
+def test_one_day_of_data_is_published(spark):
+    published, today = _fresh(spark, "published"), dt.date(2026, 3, 4)
+    payloads, stations = syn.frames(spark, today, 1, [30, 20, 10])
+    report = refresh.refresh_from_payloads(spark, payloads, stations, _fresh(spark, "work"), published, today)
+    assert all(r.passed for r in report.collect()) and current_version(spark, published) is not None
+
+
 @pytest.mark.parametrize("blocked", [False, True])
 def test_refresh_publishes_only_when_the_gate_allows(spark, blocked):
     today = dt.date(2026, 12, 2)
