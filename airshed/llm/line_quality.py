@@ -36,15 +36,15 @@ FEATURES = len(KINDS) + 7
 GOOD = 0.7
 
 
-def line_features(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(features of each line and its neighbours, line lengths in bytes, lines before each text's end)."""
+def own_features(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(features of each line, line lengths in bytes, lines before each text's end)."""
     data, offsets = utf8_view(column)
     cuts = np.setdiff1d(np.flatnonzero(data == 10) + 1, offsets)
     starts = np.sort(np.r_[offsets[:-1], cuts])  # every text has a line, an empty one too
     ends = np.r_[starts[1:], len(data)]
     size = ends - starts
     bounds = np.arange(len(offsets)) + np.searchsorted(cuts, offsets)
-    own = np.zeros((len(starts), FEATURES))
+    own = np.zeros((len(starts), FEATURES), np.float32)
     some = np.maximum(size, 1)
     for i, mask in enumerate(MASKS):
         total = np.r_[0, np.cumsum(mask[data], dtype=np.int64)]
@@ -66,8 +66,20 @@ def line_features(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     own[:, k + 4] = (times[same] > 1) & (words > 0)
     own[:, k + 5] = words == 0
     own[:, k + 6] = np.log1p(np.diff(bounds))[text] / 6
-    first, last = np.zeros(len(own), bool), np.zeros(len(own), bool)
+    return own, size, bounds
+
+
+def text_edges(bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Whether each line is the first and the last one of its text."""
+    first, last = np.zeros((2, bounds[-1]), bool)
     first[bounds[:-1]] = last[bounds[1:] - 1] = True
+    return first, last
+
+
+def line_features(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(features of each line and its neighbours, line lengths in bytes, lines before each text's end)."""
+    own, size, bounds = own_features(column)
+    first, last = text_edges(bounds)
     previous = np.where(first[:, None], 0, np.roll(own, 1, axis=0))
     following = np.where(last[:, None], 0, np.roll(own, -1, axis=0))
     return np.c_[own, previous, following, first, last, np.ones(len(own))], size, bounds
@@ -82,8 +94,14 @@ class LineModel:
 
     def scores(self, column: pa.Array) -> np.ndarray:
         """The quality of each text between 0 and 1."""
-        features, size, bounds = line_features(column)
-        fit = np.exp(np.clip(features @ self.weights, -30, 30)).tolist()
+        own, size, bounds = own_features(column)
+        first, last = text_edges(bounds)
+        # Weighed line by line first: a text of line feeds alone has a line for every byte.
+        here, before, after = (own @ self.weights[k * FEATURES : (k + 1) * FEATURES].astype(np.float32) for k in range(3))
+        del own
+        fit = here + np.where(first, 0, np.roll(before, 1)) + np.where(last, 0, np.roll(after, -1))
+        fit = fit + first * self.weights[-3] + last * self.weights[-2] + self.weights[-1]
+        fit = np.exp(np.clip(fit, -30, 30)).tolist()
         (bb, bg), (gb, gg) = np.exp(self.steps).tolist()
         weight = (size + 1).tolist()
         out = []

@@ -9,7 +9,7 @@ A giant text is cut anywhere into chunks.  The pieces that may lie across a cut
 states.  Each chunk yields a matrix with the weight of the best path from every state at its
 start to every state at its end.  Matrices combine associatively (maximum of sums), which
 settles the piece at every cut.  Then each chunk is encoded by itself between known piece
-borders.  A text shorter than a chunk has no cuts.
+borders.  A text shorter than a chunk has no cuts.  Each text is cut once; later steps pass on chunks.
 """
 
 from __future__ import annotations
@@ -22,16 +22,21 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import sentencepiece
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airshed.llm.arrays import slices
+from airshed.llm.arrays import slices, stored
 
-CHUNK = 1 << 16
+CHUNK = 1 << 14
+#: Text kept on both sides of a chunk: more than the pieces across two neighbouring cuts take.
+MARGIN = 64
 CACHED = 300_000
 #: Model message with "normalizer: add_dummy_prefix false"; later fields override the model's own.
 NO_PREFIX = b"\x1a\x02\x18\x00"
 BLANK = "▁"
+NAMES = ["row", "doc_id", "part", "low", "high", "start", "text"]
+TYPES = [pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.string()]
 WORD_BORDER = re.compile("(?<=[^ ]) ")
 
 
@@ -56,7 +61,7 @@ class Pieces:
     def encode(self, text: str) -> bytes:
         """Ids as little-endian 32-bit bytes of ``text``, which starts at a piece border."""
         parts = text.split(" ")
-        if not self.words_apart or "" in parts[1:] or BLANK in text:
+        if not self.words_apart or "" in parts[1:]:
             return np.array(self.ids(text), np.int32).tobytes()
         out = [np.array(self.ids(parts[0]), np.int32).tobytes()]
         for word in parts[1:]:
@@ -140,40 +145,46 @@ def encode(docs: DataFrame, model_path: str | None = None, chunk: int = CHUNK) -
     """``doc_id, part, ids`` with the token ids of every text, in one part per ``chunk`` characters.
 
     A document's ids are those of its parts in order.  Null and empty texts have one part
-    without ids.  Rows that repeat a ``doc_id`` must repeat its text; they are encoded once if
-    the text is longer than a chunk and each otherwise.  Long texts need a ``doc_id``.  Other
+    without ids.  Every row is encoded, repeated ones and those without ``doc_id`` too.  Other
     columns are ignored.
     """
     with open(model_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
         model = docs.sparkSession.sparkContext.broadcast(file.read())
-    # The model puts a space before every text.
-    texts = docs.select("doc_id", F.when(F.length("text") > 0, F.concat(F.lit(" "), "text")).otherwise("").alias("text"))
-    size = F.length("text")
-    longer = texts.where(size > chunk).dropDuplicates(["doc_id"])
-    margin = 64
-    parts = longer.select("doc_id", F.explode(F.sequence(F.lit(0), F.floor((size - 1) / chunk).cast("int"))).alias("part"), size.alias("size"), "text").select(
-        "doc_id", "part", (F.col("part") * chunk).alias("low"), F.least(F.col("part") * chunk + chunk, F.col("size")).alias("high"),
-        F.greatest(F.col("part") * chunk - margin, F.lit(0)).alias("from"), "text",
-    ).selectExpr("doc_id", "part", "low", "high", "`from`", f"substring(text, `from` + 1, high - `from` + {margin}) AS text")
+    # The model puts a space before every text and takes U+2581 for one.
+    texts = docs.select("doc_id", F.when(F.length("text") > 0, F.concat(F.lit(" "), F.translate("text", BLANK, " "))).otherwise("").alias("text"))
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each text once, chunk by chunk, with ``MARGIN`` characters on both sides."""
+        row = TaskContext.get().partitionId() << 33
+        for batch in batches:
+            for doc_id, text in zip(*batch.columns, strict=True):
+                text, row = text.as_py(), row + 1
+                for part, low in enumerate(range(0, len(text), chunk)):
+                    high, start = min(low + chunk, len(text)), max(low - MARGIN, 0)
+                    values = row, doc_id.as_py(), part, low, high, start, text[start : high + MARGIN]
+                    yield pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(values, TYPES, strict=True)], NAMES)
+
+    long = texts.where(F.length("text") > chunk)
+    chunks = stored(long.mapInArrow(cut, "row long, doc_id long, part int, low long, high long, start long, text string"), "chunks")
 
     def matrices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = Pieces(model.value)
         for batch in batches:
             for row in batch.to_pylist():
-                shift = row["from"]
+                shift = row["start"]
                 matrix = pieces.transfer(row["text"], row["low"] - shift, row["high"] - shift, row["part"] == 0)
                 ends = [e + shift for _, e in pieces.states(row["text"], row["high"] - shift)]
-                yield pa.RecordBatch.from_pylist([{"doc_id": row["doc_id"], "part": row["part"], "matrix": matrix.tobytes(), "ends": ends}], pa.schema([("doc_id", pa.int64()), ("part", pa.int32()), ("matrix", pa.binary()), ("ends", pa.list_(pa.int32()))]))
+                yield pa.RecordBatch.from_pylist([{"row": row["row"], "part": row["part"], "matrix": matrix.tobytes(), "ends": ends}], pa.schema([("row", pa.int64()), ("part", pa.int32()), ("matrix", pa.binary()), ("ends", pa.list_(pa.int64()))]))
 
     def settle(rows):
         rows = rows.sort_values("part")
         ends = [list(x) for x in rows["ends"]]
         found = borders([np.frombuffer(m).reshape(-1, len(e)) for m, e in zip(rows["matrix"], ends, strict=True)], ends)
-        return rows[["doc_id", "part"]].assign(start=[0, *found[:-1]], end=found)
+        return rows[["row", "part"]].assign(begin=[0, *found[:-1]], end=found)
 
-    cuts = parts.repartition("doc_id", "part").mapInArrow(matrices, "doc_id long, part int, matrix binary, ends array<int>")
-    cuts = cuts.groupBy("doc_id").applyInPandas(settle, "doc_id long, part int, start int, end int")
-    long_parts = cuts.join(longer, "doc_id").selectExpr("doc_id", "part", "substring(text, start + 1, end - start) AS text")
+    cuts = chunks.mapInArrow(matrices, "row long, part int, matrix binary, ends array<long>")
+    cuts = cuts.groupBy("row").applyInPandas(settle, "row long, part int, begin long, end long")
+    long_parts = chunks.join(cuts, ["row", "part"]).selectExpr("doc_id", "part", "substring(text, int(begin - start) + 1, int(end - begin)) AS text")
 
     def ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = Pieces(model.value)
@@ -183,8 +194,8 @@ def encode(docs: DataFrame, model_path: str | None = None, chunk: int = CHUNK) -
                 offsets = np.r_[0, np.cumsum([len(x) // 4 for x in found])].astype(np.int32)
                 yield pa.RecordBatch.from_arrays([some.column(0), some.column(1), pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(found), np.int32))], ["doc_id", "part", "ids"])
 
-    short = texts.where(size <= chunk).select("doc_id", F.lit(0).alias("part"), "text")
-    return short.unionByName(long_parts.repartition("doc_id", "part")).mapInArrow(ids, "doc_id long, part int, ids array<int>")
+    short = texts.where(F.length("text") <= chunk).select("doc_id", F.lit(0).alias("part"), "text")
+    return short.unionByName(long_parts).mapInArrow(ids, "doc_id long, part int, ids array<int>")
 
 
 def decode(encoded: DataFrame, model_path: str | None = None) -> DataFrame:

@@ -282,11 +282,25 @@ def repeated_windows(docs: DataFrame, length: int = 100, frequent: int = 200_000
     )
 
 
-def remove_repeats(docs: DataFrame, length: int = 100, frequent: int = 200_000) -> DataFrame:
+def whole_characters(text: np.ndarray, spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """``spans`` of UTF-8 bytes widened so that they cut no character in two."""
+    inside = lambda at: at < len(text) and text[at] & 0xC0 == 0x80
+    out = []
+    for low, high in spans:
+        while inside(low):
+            low -= 1
+        while inside(high):
+            high += 1
+        out.append((max(low, out[-1][1]) if out else low, high))
+    return out
+
+
+def remove_repeats(docs: DataFrame, length: int = 100, frequent: int = 200_000, whole: bool = False) -> DataFrame:
     """One row per document: ``doc_id, n_bytes, removed, kept``.
 
     ``removed`` lists the removed byte ranges as (start, end), merged and in order; ``kept``
-    is the rest of the UTF-8 text.  A null text counts as empty.  Rows that repeat a
+    is the rest of the UTF-8 text.  With ``whole``, a character that is removed in part goes as a
+    whole, and ``kept`` is a valid text.  A null text counts as empty.  Rows that repeat a
     ``doc_id`` are one document; rows without one are returned whole.  Other columns are
     ignored.
     """
@@ -314,6 +328,8 @@ def remove_repeats(docs: DataFrame, length: int = 100, frequent: int = 200_000)
                 low, reach = low[order], np.maximum.accumulate(high[order])
                 first = np.flatnonzero(np.r_[True, low[1:] > reach[:-1]])
                 spans = list(zip(low[first].tolist(), reach[np.r_[first[1:], len(low)] - 1].tolist(), strict=True))
+                if whole:
+                    spans = whole_characters(text, spans)
                 removed.append([{"start": a, "end": b} for a, b in spans])
                 edges = [0, *(x for span in spans for x in span), len(text)]
                 kept.append(b"".join(text[a:b].tobytes() for a, b in zip(edges[::2], edges[1::2], strict=True)))

@@ -9,6 +9,8 @@ from array import array
 
 import tiktoken
 
+#: In a text this stands for the id after those of the rank file.
+END_OF_TEXT = "<|endoftext|>"
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 CACHED = 400_000
 
@@ -34,6 +36,7 @@ class Encoder(dict):
 
     def __init__(self, ranks: bytes):
         vocabulary = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
+        self.end_of_text = array("I", [len(vocabulary)]).tobytes()
         self._plain = tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=vocabulary, special_tokens={}).encode_ordinary
 
     def __missing__(self, piece: str) -> bytes:
@@ -43,6 +46,11 @@ class Encoder(dict):
         return ids
 
     def encode(self, text: str) -> bytes:
+        if END_OF_TEXT in text:
+            return self.end_of_text.join(map(self._encode, text.split(END_OF_TEXT)))
+        return self._encode(text)
+
+    def _encode(self, text: str) -> bytes:
         if re.search(r" (?=\s|\Z)", text):
             head, *rest = re.split(r" (?=\S)", text)
         else:

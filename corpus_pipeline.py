@@ -22,36 +22,50 @@ def _only(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def judge_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents whose lines are mostly bad, as learned from all quality labels."""
+    """Drop documents whose lines are mostly bad, as learned from all quality labels.
+
+    Null and empty texts are one empty line.  Rows that repeat a ``doc_id`` stay if one of them is good.
+    """
     model = line_quality.learn(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
     return _only(docs, line_quality.score(docs, model).where(F.col("score") >= line_quality.GOOD))
 
 
 def apply_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that the quality rules vote out."""
+    """Drop documents that the quality rules vote out.
+
+    Null and empty texts have too few words and go.  Rows that repeat a ``doc_id`` stay if one of them does.
+    """
     return _only(docs, quality_rules.judge(docs).where("kept"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies."""
+    """Keep one document of each group of near copies.
+
+    Null and empty texts are no copies of anything and stay.  Rows that repeat a ``doc_id`` count as
+    one document and stay together.
+    """
     return _only(docs, minhash.near_copies(docs).where("kept"))
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages of 100 bytes or more that occur earlier.
+    """Cut passages of 100 bytes or more that occur earlier; ``n_chars`` follows the text.
 
-    A character that is cut in part goes as a whole; so do replacement characters (U+FFFD) in
-    texts with cuts.  ``n_chars`` follows the text.
+    A character that is cut in part goes as a whole.  Null and empty texts, rows without a
+    ``doc_id`` and texts without repeats stay as they are.  Rows that repeat a ``doc_id`` get the same
+    text.
     """
-    cut = suffixes.remove_repeats(docs).where("size(removed) > 0").select(
-        F.col("doc_id").alias("_cut"), F.expr("replace(make_valid_utf8(CAST(kept AS string)), '\ufffd', '')").alias("_rest")
+    cut = suffixes.remove_repeats(docs, whole=True).where("size(removed) > 0").select(
+        F.col("doc_id").alias("_cut"), F.col("kept").cast("string").alias("_rest")
     ).dropDuplicates(["_cut"])
     out = docs.join(cut, docs["doc_id"] == cut["_cut"], "left").withColumn("text", F.when(F.col("_cut").isNull(), F.col("text")).otherwise(F.col("_rest")))
     return out.withColumn("n_chars", F.when(F.col("_cut").isNull(), F.col("n_chars")).otherwise(F.length("text"))).select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack what is left into training sequences."""
+    """Pack what is left into training sequences.
+
+    A null or empty text is packed as its end mark alone, and repeated rows as often as they occur.
+    """
     return packing.pack_documents(docs)
 
 

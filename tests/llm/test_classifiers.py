@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import os
+import subprocess
+import sys
+
 import numpy as np
 import pyarrow as pa
 
@@ -63,3 +67,18 @@ def test_marginals_match_all_labelings():
         value = np.exp(fit @ labels + sum(model.steps[a, b] for a, b in zip(labels, labels[1:])))
         total += value * np.array([1, (size + 1) @ labels / (size + 1).sum()])
     assert np.isclose(model.scores(column)[0], total[1] / total[0])
+
+
+def test_many_line_feeds_take_bounded_memory():
+    model = line_quality.LineModel(np.zeros(3 * line_quality.FEATURES + 3), np.zeros((2, 2)))
+    script = """
+import resource, numpy as np, pyarrow as pa
+from airshed.llm import line_quality as q
+before = resource.getrusage(resource.RUSAGE_SELF).ru_maxrss
+assert q.LineModel(np.ones(3 * q.FEATURES + 3) / 9, np.eye(2)).scores(pa.array(["\\n" * (4 << 20)])).shape == (1,)
+print((resource.getrusage(resource.RUSAGE_SELF).ru_maxrss - before) // 1024)
+"""
+    root = os.path.dirname(os.path.dirname(line_quality.__file__.rsplit("/llm/", 1)[0] + "/"))
+    used = subprocess.run([sys.executable, "-c", script], cwd=root, env={**os.environ, "PYTHONPATH": root}, capture_output=True, text=True, check=True).stdout
+    assert int(used.split()[-1]) < 1000
+    assert model.scores(pa.array(["a\n", None])).tolist() == [0.5, 0.5]

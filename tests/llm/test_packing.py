@@ -14,14 +14,12 @@ from tokenizers import Tokenizer
 from airshed.llm.packing import CONTEXTS, pack, pack_documents
 from airshed.llm.tokens import Encoder, default_folder, read_ranks
 
-ODD = [None, "", " ", "  ", "a  b", "a   b \n c\t d ", "x　 y \x1c z", " lead", "\n\n x", "don't  we'll", "é" * 50, "a" * 3000, "<|endoftext|> a", "\x85 b", "a \x85b"]
+ODD = [None, "", " ", "  ", "a  b", "a   b \n c\t d ", "x　 y \x1c z", " lead", "\n\n x", "don't  we'll", "é" * 50, "a" * 3000, "<|endoftext|> a", "a <|endoftext|><|endoftext|>", "<|endoftext|", "\x85 b", "a \x85b"]
 
 
 @pytest.fixture(scope="module")
 def tokenizer():
-    found = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    found.encode_special_tokens = True
-    return found
+    return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
 def test_ids_equal_the_plain_tokenizer(spark, sf_small, tokenizer):

@@ -32,3 +32,12 @@ def test_empty_table(spark, sf_small):
     docs = spark.read.parquet(f"{sf_small}/documents.parquet").limit(0)
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, docs, sf_small).count() == 0
+
+
+def test_cuts_leave_other_characters_alone(spark, sf_small):
+    # Made-up texts: the second repeats part of the first, up to the middle of a character.
+    passage = "".join(chr(0x4E00 + 7 * i % 5000) for i in range(60))
+    rows = [(1, passage + "é" + "x"), (2, "\ufffd a " + passage + "è \ufffd z"), (3, "\ufffd")]
+    docs = spark.createDataFrame([(i, t, None, None, len(t)) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    got = {r.doc_id: r.text for r in corpus_pipeline.cut_repeats(spark, docs, sf_small).collect()}
+    assert got == {1: rows[0][1], 2: "\ufffd a  \ufffd z", 3: "\ufffd"}
