@@ -35,7 +35,8 @@ CACHED = 300_000
 #: Model message with "normalizer: add_dummy_prefix false"; later fields override the model's own.
 NO_PREFIX = b"\x1a\x02\x18\x00"
 BLANK = "▁"
-NAMES = ["row", "doc_id", "part", "low", "high", "start", "text"]
+CHUNK_ROW = "row long, doc_id long, part int, low long, high long, start long, text string"
+NAMES = [part.split()[0] for part in CHUNK_ROW.split(", ")]
 TYPES = [pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.string()]
 WORD_BORDER = re.compile("(?<=[^ ]) ")
 
@@ -164,17 +165,20 @@ def encode(docs: DataFrame, model_path: str | None = None, chunk: int = CHUNK) -
                     values = row, doc_id.as_py(), part, low, high, start, text[start : high + MARGIN]
                     yield pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(values, TYPES, strict=True)], NAMES)
 
-    long = texts.where(F.length("text") > chunk)
-    chunks = stored(long.mapInArrow(cut, "row long, doc_id long, part int, low long, high long, start long, text string"), "chunks")
-
-    def matrices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Add each chunk's matrix and the ends of its last states."""
         pieces = Pieces(model.value)
         for batch in batches:
+            found, ends = [], []
             for row in batch.to_pylist():
-                shift = row["start"]
-                matrix = pieces.transfer(row["text"], row["low"] - shift, row["high"] - shift, row["part"] == 0)
-                ends = [e + shift for _, e in pieces.states(row["text"], row["high"] - shift)]
-                yield pa.RecordBatch.from_pylist([{"row": row["row"], "part": row["part"], "matrix": matrix.tobytes(), "ends": ends}], pa.schema([("row", pa.int64()), ("part", pa.int32()), ("matrix", pa.binary()), ("ends", pa.list_(pa.int64()))]))
+                low, high = row["low"] - row["start"], row["high"] - row["start"]
+                found.append(pieces.transfer(row["text"], low, high, row["part"] == 0).tobytes())
+                ends.append([end + row["start"] for _, end in pieces.states(row["text"], high)])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.binary()), pa.array(ends, pa.list_(pa.int64()))], [*NAMES, "matrix", "ends"])
+
+    cut_texts = texts.where(F.length("text") > chunk).mapInArrow(cut, CHUNK_ROW)
+    # Dealt anew, so that a giant text's chunks are weighed side by side.
+    chunks = stored(cut_texts.repartition("row", "part").mapInArrow(weigh, f"{CHUNK_ROW}, matrix binary, ends array<long>"), "chunks")
 
     def settle(rows):
         rows = rows.sort_values("part")
@@ -182,9 +186,8 @@ def encode(docs: DataFrame, model_path: str | None = None, chunk: int = CHUNK) -
         found = borders([np.frombuffer(m).reshape(-1, len(e)) for m, e in zip(rows["matrix"], ends, strict=True)], ends)
         return rows[["row", "part"]].assign(begin=[0, *found[:-1]], end=found)
 
-    cuts = chunks.mapInArrow(matrices, "row long, part int, matrix binary, ends array<long>")
-    cuts = cuts.groupBy("row").applyInPandas(settle, "row long, part int, begin long, end long")
-    long_parts = chunks.join(cuts, ["row", "part"]).selectExpr("doc_id", "part", "substring(text, int(begin - start) + 1, int(end - begin)) AS text")
+    cuts = chunks.select("row", "part", "matrix", "ends").groupBy("row").applyInPandas(settle, "row long, part int, begin long, end long")
+    long_parts = chunks.drop("matrix", "ends").join(cuts, ["row", "part"]).selectExpr("doc_id", "part", "substring(text, int(begin - start) + 1, int(end - begin)) AS text")
 
     def ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = Pieces(model.value)
