@@ -26,7 +26,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airshed.llm.arrays import slices, stored
+from airshed.llm.arrays import grouped, slices, stored
 
 CHUNK = 1 << 14
 #: Text kept on both sides of a chunk: more than the pieces across two neighbouring cuts take.
@@ -180,13 +180,15 @@ def encode(docs: DataFrame, model_path: str | None = None, chunk: int = CHUNK) -
     # Dealt anew, so that a giant text's chunks are weighed side by side.
     chunks = stored(cut_texts.repartition("row", "part").mapInArrow(weigh, f"{CHUNK_ROW}, matrix binary, ends array<long>"), "chunks")
 
-    def settle(rows):
-        rows = rows.sort_values("part")
-        ends = [list(x) for x in rows["ends"]]
-        found = borders([np.frombuffer(m).reshape(-1, len(e)) for m, e in zip(rows["matrix"], ends, strict=True)], ends)
-        return rows[["row", "part"]].assign(begin=[0, *found[:-1]], end=found)
+    def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The first and the last piece border of each chunk, text by text."""
+        for rows in grouped(batches):
+            ends = rows.column("ends").to_pylist()
+            found = borders([np.frombuffer(m).reshape(-1, len(e)) for m, e in zip(rows.column("matrix").to_pylist(), ends, strict=True)], ends)
+            columns = rows.column("row"), rows.column("part"), pa.array([0, *found[:-1]]), pa.array(found)
+            yield pa.RecordBatch.from_arrays([c.combine_chunks() if isinstance(c, pa.ChunkedArray) else c for c in columns], ["row", "part", "begin", "end"])
 
-    cuts = chunks.select("row", "part", "matrix", "ends").groupBy("row").applyInPandas(settle, "row long, part int, begin long, end long")
+    cuts = chunks.select("row", "part", "matrix", "ends").repartition("row").sortWithinPartitions("row", "part").mapInArrow(settle, "row long, part int, begin long, end long")
     long_parts = chunks.drop("matrix", "ends").join(cuts, ["row", "part"]).selectExpr("doc_id", "part", "substring(text, int(begin - start) + 1, int(end - begin)) AS text")
 
     def ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
