@@ -93,11 +93,13 @@ def episode_days(
     daily: DataFrame,
     min_stations: int = EPISODE_MIN_STATIONS,
     min_share: float = EPISODE_MIN_SHARE,
+    by: tuple[str, ...] = (),
 ) -> DataFrame:
     """Days when at least ``min_stations`` stations exceed the PM10 limit and dust makes up
-    more than ``min_share`` of PM10 on average over the stations with both figures."""
-    agg = daily.groupBy("day").agg(*_network_day_aggregates())
-    return agg.where(_episode_test(min_stations, min_share)).select(*_episode_columns())
+    more than ``min_share`` of PM10 on average over the stations with both figures; apart for
+    every value of ``by``."""
+    agg = daily.groupBy(*by, "day").agg(*_network_day_aggregates())
+    return agg.where(_episode_test(min_stations, min_share)).select(*by, *_episode_columns())
 
 
 def episode_day_status(

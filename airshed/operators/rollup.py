@@ -36,19 +36,19 @@ def _measure(out: str, src: str, stat: str):
     raise ValueError(f"unknown daily statistic {stat!r} for {out}")
 
 
-def daily_rollup(staged: DataFrame, network: Network = DEFAULT_NETWORK, count_column: str = "pm2_5") -> DataFrame:
+def daily_rollup(staged: DataFrame, network: Network = DEFAULT_NETWORK, count_column: str = "pm2_5", by: tuple[str, ...] = ()) -> DataFrame:
     """station, day, hours (non-null ``count_column`` hours), rounded daily measures,
-    exceedance flags and the weekend flag."""
+    exceedance flags and the weekend flag; apart for every value of ``by``."""
     aggs = [F.count(count_column).cast("long").alias("hours")]
     aggs += [_measure(out, src, stat) for out, src, stat in network.daily_measures]
     aggs += [total(src).mean_above(limit).alias(flag) for flag, src, limit in network.daily_limits]
     flags = [flag for flag, _, _ in network.daily_limits]
     measures = [out for out, _, _ in network.daily_measures]
     return (
-        staged.groupBy("station", "day")
+        staged.groupBy(*by, "station", "day")
         .agg(*aggs)
         .withColumn("weekend", is_weekend("day"))
-        .select("station", "day", "hours", *measures, *flags, "weekend")
+        .select(*by, "station", "day", "hours", *measures, *flags, "weekend")
     )
 
 

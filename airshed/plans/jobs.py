@@ -14,12 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airshed.operators import dimension as dim_ops
-from airshed.operators import anomalies, history, ingest, insights, nearest, quality, repair, reports, summary, trends, unreadable
+from airshed.operators import anomalies, backtest, history, ingest, insights, nearest, quality, repair, reports, summary, trends, unreadable
 from airshed.plans.incremental import readings_upsert
 from airshed.plans.run import Run
 from airshed.presets import DEFAULT_FOCUS_STATION, DEFAULT_TODAY
 from airshed.sources import archive, tables
-from airshed.sources.storage import new_run_dir, publish, replace_table, write_json_record
+from airshed.sources.storage import checkpoint_root, new_run_dir, publish, replace_table, write_json_record
 
 # --- station dimension ----------------------------------------------------------------
 
@@ -484,3 +484,10 @@ def orphan_readings_repair(spark: SparkSession, data_dir: str) -> DataFrame:
 def refetch_plan(spark: SparkSession, data_dir: str, today: date = DEFAULT_TODAY) -> DataFrame:
     """Request batches and days to fetch again before the data source stops serving them."""
     return repair.refetch_plan(readings_upsert(spark, data_dir), tables.stations(spark, data_dir), today)
+
+
+def run_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every past fetch run judged by its own responses: what it covered and which checks failed."""
+    checkpoint_root(spark)
+    checked, stations = _checked_payloads(spark, data_dir)
+    return backtest.run_backtest(checked.checkpoint(), stations)
