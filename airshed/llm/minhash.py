@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from airshed.llm.arrays import GOLDEN, mix, stored, utf8_view
 from airshed.llm.components import components
+from airshed.llm.joins import join_counted
 from airshed.llm.shingles import shingle_sets
 
 CIRCLE_BITS = 20
@@ -131,7 +132,7 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
     """
     sketches = stored(sketch(docs, words), "sketches")
     same = ["one", "two", "n_shingles"]
-    firsts = sketches.where("n_shingles > 0").groupBy(same).agg(F.min("doc_id").alias("first"))
+    firsts = stored(sketches.where("n_shingles > 0").groupBy(same).agg(F.min("doc_id").alias("first"), F.count("*").alias("copies")), "sketches")
     heads = sketches.join(firsts.select(F.col("first").alias("doc_id")).distinct(), "doc_id", "left_semi").select("doc_id", F.explode("bands").alias("band"))
     centres = heads.groupBy("band").agg(F.min("doc_id").alias("b"), F.max("doc_id").alias("top")).where("b < top").drop("top")
     families = components(heads.join(centres, "band").select(F.col("doc_id").alias("a"), "b").distinct())
@@ -145,7 +146,8 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
     links = _forests(parts.join(docs.select("doc_id", "text").hint("merge"), "doc_id"), words, percent)
 
     groups = components(links).withColumnRenamed("id", "first")
-    found = sketches.join(firsts, same, "left").join(groups, "first", "left")
+    known = stored(firsts.join(groups, "first", "left"), "groups")
+    found = join_counted(sketches.drop("bands"), known, same, "copies")
     component = F.coalesce("component", "first", "doc_id")
     return found.select("doc_id", "n_shingles", component.alias("component_id"), F.coalesce(F.col("doc_id") == component, F.lit(True)).alias("kept"))
 
