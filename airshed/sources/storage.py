@@ -18,11 +18,13 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 OUTPUT_SETTING = "airshed.output.dir"
 _VERSIONS = "_versions"
 _COMMITTED = "_committed"
+_GROUP = "_group"
 
 
 def _warehouse(spark: SparkSession) -> str:
@@ -148,12 +150,16 @@ def current_version(spark: SparkSession, table: str) -> str | None:
     return f"{table}/{_VERSIONS}/{names[-1]}" if names else None
 
 
+def _note(spark: SparkSession, table: str, folder: str) -> dict:
+    return json.loads(fs_read_small(spark, f"{table}/{_COMMITTED}/{folder.rsplit('/', 1)[1]}") or "{}")
+
+
 def read_current(spark: SparkSession, table: str, fmt: str = "parquet") -> DataFrame | None:
     """The newest committed version of ``table``, or None before the first commit."""
     folder = current_version(spark, table)
     if not folder:
         return None
-    note = json.loads(fs_read_small(spark, f"{table}/{_COMMITTED}/{folder.rsplit('/', 1)[1]}") or "{}")
+    note = _note(spark, table, folder)
     reader = spark.read.format(fmt)
     return (reader.schema(StructType.fromJson(json.loads(note["schema"]))) if "schema" in note else reader).load(folder)
 
@@ -168,6 +174,29 @@ def replace_table(df: DataFrame, table: str, partition_by: list[str] | None = No
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+def _group_of(value, groups: int):
+    return F.pmod(F.xxhash64(value), F.lit(groups)).cast("int")
+
+
+def publish_grouped(df: DataFrame, table: str, key: str, groups: int = 64) -> str:
+    """Replace ``table`` by ``df``, laid out so that a lookup by ``key`` opens one group of files.
+
+    Keys are dealt to ``groups`` folders by hash.  A folder that holds a frequent key is written by
+    several tasks, and each file is sorted by key, so readers skip the row groups of other keys.
+    """
+    dealt = df.withColumn(_GROUP, _group_of(key, groups)).hint("rebalance", _GROUP)
+    return publish(dealt.sortWithinPartitions(_GROUP, key), table, [_GROUP], {"groups": groups})
+
+
+def read_grouped(spark: SparkSession, table: str, key: str, value) -> DataFrame | None:
+    """The rows of ``table`` whose ``key`` is ``value``, read from that key's group alone; None before the first commit."""
+    folder = current_version(spark, table)
+    if not folder:
+        return None
+    groups = _note(spark, table, folder)["groups"]
+    return read_current(spark, table).where((F.col(_GROUP) == _group_of(F.lit(value), groups)) & (F.col(key) == value)).drop(_GROUP)
+
+
 def write_json_record(df: DataFrame, table: str) -> str:
     """Publish a one-row frame as one JSON document: nulls written out, ISO dates."""
     spark = df.sparkSession
