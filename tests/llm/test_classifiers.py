@@ -32,6 +32,23 @@ def test_language_of_odd_texts(spark):
     assert language.predict(docs.limit(0), model).count() == 0
 
 
+def test_filter_lookups_match_plain_sets():
+    rnd = np.random.default_rng(6)
+    text = lambda n: "".join(rnd.choice(list("abcdefgh ÉéΩ,7"), n))
+    known = {f"l{i}": text(400) for i in range(11)}  # more languages than one byte has bits
+
+    def cut(t):
+        plain = "".join(c if c.isalpha() else " " for c in t.lower()).encode()
+        return [plain[i : i + 4] for i in range(len(plain) - 3)]
+
+    sets = {name: set(cut(t)) for name, t in known.items()}
+    model = language.LanguageModel.build({name: [int.from_bytes(g, "little") for g in grams] for name, grams in sets.items()})
+    texts = [*known.values(), text(300), known["l3"][:100] + known["l9"][:200], "abcd", "abc", ""]
+    want = [[np.mean([g in grams for g in cut(x)]) if cut(x) else 0 for grams in sets.values()] for x in texts]
+    order = [list(known).index(name) for name in model.languages]
+    assert np.allclose(model.shares(pa.array(texts)), np.array(want)[:, order], atol=0.01)
+
+
 def test_quality_of_held_out_documents(spark, data_root):
     rows = line_quality.document_quality(spark, f"{data_root}/sf0.1").where("held_out")
     labels = spark.read.parquet(f"{data_root}/sf0.1/labels.parquet")
