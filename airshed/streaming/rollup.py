@@ -38,6 +38,6 @@ def streaming_daily_rollup(spark: SparkSession, data_dir: str, state_root: str |
     With a ``state_root``, a later call resumes where the last one stopped.
     """
     out = state_root or new_run_dir(spark, "streaming_daily_rollup")
-    state = daily_stream(spark, readings_stream(spark, data_dir, max_files=1), out, f"{out}/_checkpoint")
+    state = daily_stream(spark, readings_stream(spark, data_dir), out, f"{out}/_checkpoint")
     current = state.current()
     return current if current is not None else spark.createDataFrame([], DAILY_SCHEMA)
