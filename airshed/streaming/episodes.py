@@ -57,4 +57,4 @@ def streaming_episode_sessions(spark: SparkSession, data_dir: str, state_root: s
     With a ``state_root``, a later call resumes where the last one stopped.
     """
     out = state_root or new_run_dir(spark, "streaming_episode_sessions")
-    return episode_stream(spark, readings_stream(spark, data_dir, max_files=1), out, f"{out}/_checkpoint")
+    return episode_stream(spark, readings_stream(spark, data_dir), out, f"{out}/_checkpoint")
