@@ -58,4 +58,4 @@ def streaming_pm10_alerts(spark: SparkSession, data_dir: str, state_root: str |
     With a ``state_root``, a later call resumes where the last one stopped.
     """
     out = state_root or new_run_dir(spark, "streaming_pm10_alerts")
-    return alert_stream(spark, table_stream(spark, data_dir, "air_readings", max_files=1), out, f"{out}/_checkpoint")
+    return alert_stream(spark, table_stream(spark, data_dir, "air_readings"), out, f"{out}/_checkpoint")
