@@ -50,5 +50,5 @@ def streaming_payload_ingest(spark: SparkSession, data_dir: str, state_root: str
     With a ``state_root``, a later call resumes where the last one stopped.
     """
     out = state_root or new_run_dir(spark, "streaming_payload_ingest")
-    stream = table_stream(spark, data_dir, "payloads", max_files=1)
+    stream = table_stream(spark, data_dir, "payloads")
     return ingest_stream(spark, stream, tables.stations(spark, data_dir), out, f"{out}/_checkpoint")
