@@ -45,3 +45,11 @@ def test_known_stations_drop_out_before_readings_are_grouped(spark):
     orphans = history.orphan_station_readings(_readings(spark), _stations(spark))
     assert "Aggregate" in _plan(orphans).split("LeftAnti")[0]
     assert [tuple(r) for r in orphans.collect()] == [("air", "b", 6, "2026-03-01T00:00", "2026-03-01T02:00")]
+
+
+def test_readings_stay_in_place_when_they_get_their_station(spark):
+    readings, stations = _readings(spark), _stations(spark)
+    with _settings(spark, autoBroadcastJoinThreshold="-1"):
+        marked = repair.with_station_id(readings, stations, repair.match_orphans(readings, stations))
+        assert re.search(r"\w+Join", _plan(marked)).group() == "BroadcastHashJoin"
+        assert {(r.station, r.station_id, r.reason) for r in marked.collect()} == {("A", 1, None), ("B", 2, None), ("b", 2, None)}
