@@ -53,3 +53,12 @@ def test_readings_stay_in_place_when_they_get_their_station(spark):
         marked = repair.with_station_id(readings, stations, repair.match_orphans(readings, stations))
         assert re.search(r"\w+Join", _plan(marked)).group() == "BroadcastHashJoin"
         assert {(r.station, r.station_id, r.reason) for r in marked.collect()} == {("A", 1, None), ("B", 2, None), ("b", 2, None)}
+
+
+def test_responses_are_dealt_by_the_size_of_their_text(spark, tmp_path):
+    # Made up for the test: text that compresses badly.
+    spark.range(64).selectExpr("id AS doc_id", "concat_ws('', transform(sequence(1, 50), i -> sha2(string(id * 100 + i), 256))) AS body").coalesce(1).write.parquet(f"{tmp_path}/payloads.parquet")
+    with _settings(spark, shuffle_partitions="32", adaptive_advisoryPartitionSizeInBytes="8k", adaptive_coalescePartitions_minPartitionSize="1k"):
+        documents = tables.payload_documents(spark, str(tmp_path))
+        assert documents.rdd.getNumPartitions() > 2 * spark.sparkContext.defaultParallelism
+        assert documents.distinct().count() == 64
