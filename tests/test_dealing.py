@@ -62,3 +62,11 @@ def test_responses_are_dealt_by_the_size_of_their_text(spark, tmp_path):
         documents = tables.payload_documents(spark, str(tmp_path))
         assert documents.rdd.getNumPartitions() > 2 * spark.sparkContext.defaultParallelism
         assert documents.distinct().count() == 64
+
+
+def test_many_readings_get_more_tasks(spark, monkeypatch):
+    readings = _readings(spark)
+    usual = history.latest_readings(readings).collect()
+    monkeypatch.setattr(history, "READINGS_PER_TASK", 2)
+    latest = history.latest_readings(readings, landed=True)
+    assert latest.rdd.getNumPartitions() == 9 and sorted(latest.collect()) == sorted(usual)
