@@ -70,3 +70,5 @@ def test_many_readings_get_more_tasks(spark, monkeypatch):
     monkeypatch.setattr(history, "READINGS_PER_TASK", 2)
     latest = history.latest_readings(readings, landed=True)
     assert latest.rdd.getNumPartitions() == 9 and sorted(latest.collect()) == sorted(usual)
+    repeated = history.raw_duplicate_keys(readings)
+    assert repeated.rdd.getNumPartitions() == 9 and {(r.rows, r.loads, r["values"]) for r in repeated.collect()} == {(2, 2, 2)}
