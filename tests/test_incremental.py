@@ -133,6 +133,17 @@ def test_upsert_keeps_latest_version_and_is_idempotent(spark, sf_small):
     pd.testing.assert_frame_equal(e.astype(str), g.astype(str))
 
 
+def test_all_that_has_landed_is_merged_in_one_step(spark, sf_small, tmp_path):
+    merged = incremental.readings_upsert(spark, sf_small, str(tmp_path))
+    table = DeltaTable(spark, f"{tmp_path}/history")
+    assert len(table.commits()) == 1 and table.commits()[0].note["loads"]
+    assert _same(incremental.readings_upsert(spark, sf_small, str(tmp_path)), merged) and len(table.commits()) == 1
+
+    apart = f"{_fresh(spark, 'apart')}/history"
+    incremental.merge_loads(DeltaTable(spark, apart), tables.readings_by_source(tables.air_readings(spark, sf_small), tables.weather_readings(spark, sf_small)))
+    assert _same(incremental.upsert_payloads(spark, apart, tables.payloads(spark, sf_small), tables.stations(spark, sf_small)), merged)
+
+
 def test_one_day_of_data_is_published(spark):
     published, today = _fresh(spark, "published"), dt.date(2026, 3, 4)
     payloads, stations = syn.frames(spark, today, 1, [30, 20, 10])
