@@ -81,6 +81,15 @@ def test_reconciliation_adds_up(spark):
     assert got == {("air", "A"): (2, 2, 1, 1), ("air", None): (1, 0, 0, 0), ("weather", "A"): (0, 0, 1, 0)}
 
 
+def test_reconciliation_takes_the_newest_stored_load(spark):
+    columns = "source string, station string, ts string, variable string, value double"
+    delivered = spark.createDataFrame([("air", "A", _hour(0), "pm10", 1.0, _at(2)), ("air", "A", _hour(1), "pm10", 5.0, _at(2))], f"{columns}, fetched_at timestamp_ntz")
+    stored = spark.createDataFrame(
+        [("air", "A", _hour(0), "pm10", 8.0, _at(2), 1), ("air", "A", _hour(0), "pm10", 1.0, _at(3), 2), ("air", "A", _hour(1), "pm10", 5.0, _at(2), 1),
+         ("air", "A", _hour(1), "pm10", None, _at(2), 2)], f"{columns}, loaded_at timestamp_ntz, load_id long")
+    assert [tuple(r) for r in history.history_reconciliation(delivered, stored).collect()] == [("air", "A", 1, 1, 0, 0)]
+
+
 def test_station_names_must_be_present_and_single(spark):
     rows = spark.createDataFrame([(1, "A"), (2, "B"), (3, "B"), (4, None)], "station_id long, station string")
     for column, kind in {"lat": "double", "lon": "double", "note": "string", "batch_id": "long", "pos": "int"}.items():
