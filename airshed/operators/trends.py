@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airshed.functions.calendar import is_weekend, month_start
+from airshed.operators.history import by_reading
 from airshed.operators.rollup import DAILY_COLUMNS
 
 STORED = [c for c in DAILY_COLUMNS if c not in ("station", "day", "weekend")]
@@ -38,12 +39,14 @@ def forecast_skill(rows: DataFrame) -> DataFrame:
 
     ``rows`` are delivered readings with ``doc_id`` and ``fetched_at``.  A document's latest date
     is its forecast; earlier dates are observed.  The newest delivery of either kind counts.
+    These dates, one for each document, are sent to the readings.
     """
     dated = rows.withColumn("day", F.substring("ts", 1, 10))
-    latest = dated.groupBy("doc_id").agg(F.max("day").alias("latest"))
+    # Distinct first: these few pairs combine where rows are read, a maximum of text would sort every row.
+    latest = dated.select("doc_id", "day").distinct().groupBy("doc_id").agg(F.max("day").alias("latest"))
     newest = lambda kind: F.max(F.when(kind & F.col("value").isNotNull(), F.struct("fetched_at", "value")))["value"]
     forecast = F.col("day") == F.col("latest")
-    hours = dated.join(latest, "doc_id").groupBy("source", "station", "variable", "ts").agg(newest(forecast).alias("f"), newest(~forecast).alias("o"))
+    hours = by_reading(dated.join(F.broadcast(latest), "doc_id"), rows.count()).agg(newest(forecast).alias("f"), newest(~forecast).alias("o"))
     off = F.col("f") - F.col("o")
     return hours.where("f IS NOT NULL AND o IS NOT NULL").groupBy("source", "station", "variable").agg(
         F.count("*").cast("long").alias("hours"), F.avg("f").alias("mean_forecast"), F.avg("o").alias("mean_observed"),

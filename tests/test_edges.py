@@ -110,7 +110,9 @@ def test_forecasts_are_compared_with_later_observations(spark):
         (2, 2, "2026-01-02T01:00", 16.0), (2, 2, "2026-01-03T00:00", 1.0), (3, 3, "2026-01-02T01:00", None), (3, 3, "2026-01-04T00:00", None),
     ]
     table = spark.createDataFrame([(d, "air", "A", "pm10", dt.datetime(2026, 1, at), ts, v) for d, at, ts, v in rows], "doc_id long, source string, station string, variable string, fetched_at timestamp_ntz, ts string, value double")
-    r = trends.forecast_skill(table).first()
+    skill = trends.forecast_skill(table)
+    assert "REPARTITION_BY_COL" in skill._jdf.queryExecution().executedPlan().toString()  # plain rows, dealt by station and day
+    r = skill.first()
     assert (r.hours, r.mean_forecast, r.mean_observed, r.bias, r.mae) == (2, 15.0, 14.5, 0.5, 3.5) and abs(r.rmse**2 - 12.5) < 1e-9
 
 
