@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from airshed.functions.stats import pearson
-
 
 def unusual_readings(staged: DataFrame, measures: tuple[str, ...] = ("pm2_5", "pm10", "no2", "o3"), reach: float = 3.0) -> DataFrame:
     """Hourly values far outside the middle half of their own station's values.
@@ -26,17 +25,39 @@ def unusual_readings(staged: DataFrame, measures: tuple[str, ...] = ("pm2_5", "p
 def measure_delays(staged: DataFrame, cause: str = "dust", effect: str = "pm10", most: int = 24) -> DataFrame:
     """Per station and delay of up to ``most`` hours either way, how ``effect`` correlates with ``cause`` before it.
 
-    One pass over each station's hours reads all delays: each is a window frame of one hour.
+    Spark brings the hours of each station together; all delays are then read from these two series.
     """
-    hour = F.timestamp_diff("SECOND", F.lit("2000-01-01").cast("timestamp_ntz"), F.col("ts"))
-    exact = F.timestamp_diff("MICROSECOND", F.date_trunc("second", "ts").cast("timestamp_ntz"), F.col("ts"))
-    series = staged.select("station", cause, effect, hour.alias("_at"), exact.alias("_rest")).where(f"{cause} IS NOT NULL OR {effect} IS NOT NULL")
-    order = Window.partitionBy("station", "_rest").orderBy("_at")
-    at = lambda delay: F.max(effect).over(order.rangeBetween(3600 * delay, 3600 * delay))
-    pairs = series.select("station", F.col(cause).alias("_cause"), F.array(*[at(d) for d in range(-most, most + 1)]).alias("_effects"))
-    long = pairs.where("_cause IS NOT NULL").select("station", "_cause", F.posexplode("_effects").alias("_place", "_effect")).where("_effect IS NOT NULL")
-    return long.groupBy("station", (F.col("_place") - most).cast("long").alias("delay_hours")).agg(
-        F.count("*").alias("pairs"), pearson("_cause", "_effect").alias("corr"))
+    # Sent by value, so that workers need no copy of this module.
+    def work(hours: pa.Table) -> pa.Table:
+        import numpy as np
+        import pyarrow as pa
+        import pyarrow.compute as pc
+
+        causes = hours.filter(pc.is_valid(hours["cause"])).sort_by("at")
+        effects = hours.filter(pc.is_valid(hours["effect"])).group_by("at").aggregate([("effect", "max")]).sort_by("at")
+        at, x = causes["at"].to_numpy(), causes["cause"].to_numpy()
+        times, y = effects["at"].to_numpy(), effects["effect_max"].to_numpy()
+        found = []
+        for delay in range(-most, most + 1) if len(times) else ():
+            wanted = at + delay * 3_600_000_000
+            place = np.minimum(np.searchsorted(times, wanted), len(times) - 1)
+            hit = times[place] == wanted
+            if not hit.any():
+                continue
+            # Taken from the first pair, so that a constant series deviates by exactly nothing.
+            a, b = x[hit], y[place[hit]]
+            a, b = a - a[0], b - b[0]
+            a, b = a - a.mean(), b - b.mean()
+            spread = np.sqrt(a @ a) * np.sqrt(b @ b)
+            found.append((delay, len(a), None if spread == 0 else float(a @ b / spread)))
+        delays, pairs, corr = zip(*found) if found else ((), (), ())
+        station = pa.array(hours["station"][:1].to_pylist() * len(found), pa.string())
+        return pa.table({"station": station, "delay_hours": pa.array(delays, pa.int64()), "pairs": pa.array(pairs, pa.int64()), "corr": pa.array(corr, pa.float64())})
+
+    at = F.timestamp_diff("MICROSECOND", F.lit("2000-01-01").cast("timestamp_ntz"), F.col("ts"))
+    series = staged.select("station", at.alias("at"), F.col(cause).cast("double").alias("cause"), F.col(effect).cast("double").alias("effect"))
+    return series.where("at IS NOT NULL AND (cause IS NOT NULL OR effect IS NOT NULL)").groupBy("station").applyInArrow(
+        work, "station string, delay_hours long, pairs long, corr double")
 
 
 def level_shifts(history: DataFrame, measure: str = "pm10", least: int = 14) -> DataFrame:

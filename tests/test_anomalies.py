@@ -41,6 +41,28 @@ def test_delay_is_found(spark):
     assert {k[1]: (r.pairs, r["corr"]) for k, r in got.items() if k[0] == "B"} == {d: (3 - abs(d), None) for d in range(-2, 3)}
 
 
+def test_delays_match_a_plain_count(spark):
+    rnd = random.Random(5)
+    some = lambda: round(rnd.uniform(1, 90), 1) if rnd.random() < 0.8 else None
+    rows = [(s, START + dt.timedelta(hours=h, minutes=30 * (h % 7 == 0)), some(), some()) for s in ("A", None) for h in range(120)]
+    rows += rows[:40]  # hours may repeat
+    frame = spark.createDataFrame(rows, "station string, ts timestamp_ntz, dust double, pm10 double")
+    delays = anomalies.measure_delays(frame)
+    # One sorted pass over a station's hours for each delay costs far more than the readings themselves.
+    assert "Window" not in delays._jdf.queryExecution().executedPlan().toString()
+    got = {(r.station, r.delay_hours): (r.pairs, r["corr"]) for r in delays.collect()}
+    wanted = {}
+    for s in ("A", None):
+        level = {}
+        for station, ts, _, pm10 in rows:
+            if station == s and pm10 is not None:
+                level[ts] = max(pm10, level.get(ts, pm10))
+        for d in range(-24, 25):
+            pairs = [(dust, level[ts + dt.timedelta(hours=d)]) for station, ts, dust, _ in rows if station == s and dust is not None and ts + dt.timedelta(hours=d) in level]
+            wanted[s, d] = len(pairs), pytest.approx(np.corrcoef(*zip(*pairs))[0, 1])
+    assert got == wanted
+
+
 def test_level_shifts(spark):
     rnd = np.random.default_rng(3)
     day = [dt.date(2026, 1, 1) + dt.timedelta(days=i) for i in range(60)]
