@@ -53,7 +53,9 @@ def station_readings(spark: SparkSession, data_dir: str, station: str = DEFAULT_
         table = f"{new_run_dir(spark, 'station_readings')}/readings_by_station"
     found = read_grouped(spark, table, "station", station)
     if found is None:
-        publish_grouped(tables.readings_by_source(tables.air_readings(spark, data_dir), tables.weather_readings(spark, data_dir)), table, "station")
+        readings = tables.readings_by_source(tables.air_readings(spark, data_dir), tables.weather_readings(spark, data_dir))
+        # A station's day stays together: side by side its rows compress well.
+        publish_grouped(readings, table, "station", spread=F.substring("ts", 1, 10))
         found = read_grouped(spark, table, "station", station)
     return found
 
